@@ -51,17 +51,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local fallback would break as soon as an
-    executor on another host needs the files.
+    When the session names none, a ``_checkpoints`` folder inside the table
+    warehouse is used (shared storage on a cluster, like every table), and the
+    context's checkpoint folder is set to it so ``checkpoint()`` and MLlib's
+    periodic checkpoints land there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        root = warehouse_root(spark) + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
