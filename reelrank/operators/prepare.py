@@ -23,7 +23,7 @@ from reelrank.functions.ratings import is_train, rated_at
 MIN_USER_RATINGS = 5
 MIN_MOVIE_RATINGS = 10
 
-# Reference SQL (DuckDB, over views named like the tables) for the prepared rows.
+# Expected results as DuckDB SQL over views named like the tables, used by the tests.
 PREPARED_RATINGS_CTE = """
 user_n AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id),
 movie_n AS (SELECT movie_id, count(*) AS n FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id),
@@ -57,6 +57,11 @@ SEEN_ITEMS_SQL = f"WITH {PREPARED_RATINGS_CTE} SELECT DISTINCT user_id, movie_id
 
 SPLIT_BUCKET_SQL = "(('0x' || substr(md5('42:' || user_id || ':' || movie_id), 1, 8))::BIGINT % 100)"
 
+SPLIT_COUNTS_SQL = f"""WITH {PREPARED_RATINGS_CTE}
+SELECT CASE WHEN {SPLIT_BUCKET_SQL} < 80 THEN 'train' ELSE 'test' END AS side, count(*) AS n_rows,
+       count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS n_usable
+FROM prepared GROUP BY 1"""
+
 SPLIT_RATINGS_SQL = f"""WITH {PREPARED_RATINGS_CTE}
 SELECT user_id, movie_id, rating, {SPLIT_BUCKET_SQL} < 80 AS is_train FROM prepared"""
 
@@ -96,10 +101,30 @@ def with_rated_at(ratings: DataFrame, ts: str = "ts") -> DataFrame:
     return ratings.withColumn("rated_at", rated_at(ts)).drop(ts)
 
 
-def split_ratings(prepared: DataFrame) -> DataFrame:
-    """Tag each prepared row with ``is_train`` from the seeded md5 bucket of its pair."""
-    return prepared.select("user_id", "movie_id", "rating",
-                           is_train("user_id", "movie_id").alias("is_train"))
+def split_ratings(prepared: DataFrame, train: float = 0.8, seed: int = 42,
+                  method: str = "hash") -> DataFrame:
+    """Tag each prepared row with ``is_train``.
+
+    ``hash`` (the default) uses the seeded md5 bucket of the pair: every copy
+    of a pair lands on the same side, whatever the row order or partitioning.
+    ``random`` draws a seeded uniform number per row, like ``randomSplit``;
+    its sides depend on partitioning and copies of a pair may be split.
+    """
+    if method == "hash":
+        flag = is_train("user_id", "movie_id", seed, int(round(train * 100)))
+    elif method == "random":
+        flag = F.rand(seed) < F.lit(train)
+    else:
+        raise ValueError(f"unknown split method {method!r}")
+    return prepared.select("user_id", "movie_id", "rating", flag.alias("is_train"))
+
+
+def split_counts(split: DataFrame) -> DataFrame:
+    """One row per side ('train', 'test'): rows and rows with a usable rating."""
+    usable = F.col("rating").isNotNull() & ~F.isnan("rating")
+    side = F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
+    return split.groupBy(side.alias("side")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(usable, F.lit(1))).alias("n_usable"))
 
 
 def seen_items(prepared: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import MAX_STARS, MIN_STARS
-from reelrank.sources.tables import path_exists
+from reelrank.sources.tables import materialise, path_exists
 
 # Reason codes, in the order they are tested; a row gets the first that applies.
 REASONS = ["null_movie", "unknown_movie", "null_rating", "nan_rating", "out_of_range",
@@ -58,18 +58,21 @@ def dedupe(ratings: DataFrame) -> DataFrame:
     return ratings.distinct()
 
 
+def _order_key():
+    """Struct ordering rows of one pair: ts, then received_at, then rating (NaN high, null low)."""
+    r = F.col("rating")
+    rating_rank = F.when(r.isNull(), F.lit(0)).when(F.isnan(r), F.lit(2)).otherwise(F.lit(1))
+    return F.struct(F.col("ts"), F.col("received_at"), rating_rank.alias("rr"),
+                    F.coalesce(F.when(~F.isnan(r), r), F.lit(0.0)).alias("rv"), r.alias("rating"))
+
+
 def current_per_pair(rows: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): greatest ts, then received_at, then rating.
 
     For ratings, NaN ranks above every number and null below; a struct max
     aggregates partially, so a hot pair never gathers in one task.
     """
-    r = F.col("rating")
-    rating_rank = F.when(r.isNull(), F.lit(0)).when(F.isnan(r), F.lit(2)).otherwise(F.lit(1))
-    best = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct(F.col("ts"), F.col("received_at"), rating_rank.alias("rr"),
-                       F.coalesce(F.when(~F.isnan(r), r), F.lit(0.0)).alias("rv"),
-                       r.alias("rating"))).alias("m"))
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(_order_key()).alias("m"))
     return best.select("user_id", "movie_id", "m.rating", "m.ts", "m.received_at")
 
 
@@ -78,28 +81,38 @@ def mergeable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(UPSERT_BUCKETS)).cast("int")
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str,
+                  buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the latest-rating table at ``table_path`` and return the table.
 
-    The table is partitioned by a hash bucket of the pair. Only buckets the
-    batch touches are rewritten: their merged rows are first written to
-    ``staging_path`` (Spark cannot overwrite files a plan is reading), then
-    swapped in with a dynamic partition overwrite. Merging the same batch
-    again changes nothing.
+    The table is partitioned by a hash bucket of the pair. A batch row only
+    matters when it beats the stored row of its pair (or the pair is new);
+    only the buckets holding such rows are rewritten: their merged rows are
+    first written to ``staging_path`` (Spark cannot overwrite files a plan is
+    reading), then swapped in with a dynamic partition overwrite. Merging the
+    same batch again finds nothing to change and writes nothing.
     """
-    incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket())
+    incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket(buckets))
     if not path_exists(spark, table_path):
         incoming.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
         return spark.read.parquet(table_path)
     existing = spark.read.parquet(table_path)
-    touched = incoming.select("bucket").distinct()
+    stored = existing.select("user_id", "movie_id", _order_key().alias("old"))
+    changed = (incoming.withColumn("new", _order_key())
+               .join(stored, ["user_id", "movie_id"], "left")
+               .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+               .select("user_id", "movie_id", "rating", "ts", "received_at", "bucket"))
+    changed = materialise(changed, "upsert-changes")
+    if changed.limit(1).count() == 0:
+        return existing
+    touched = changed.select("bucket").distinct()
     old = existing.join(touched, "bucket", "left_semi")
-    merged = current_per_pair(old.drop("bucket").unionByName(incoming.drop("bucket")))
-    merged.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
+    merged = current_per_pair(old.drop("bucket").unionByName(changed.drop("bucket")))
+    merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
     return spark.read.parquet(table_path)

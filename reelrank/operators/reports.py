@@ -16,7 +16,7 @@ from reelrank.operators.prepare import PREPARED_RATINGS_CTE, active_items, activ
 
 TOP_N = 10
 
-# Reference SQL (DuckDB) for the reports.
+# Expected results of the reports as DuckDB SQL, used by the tests.
 TABLE_COUNTS_SQL = """
 SELECT 'ratings' AS table_name, count(*) AS row_count FROM ratings
 UNION ALL SELECT 'movies', count(*) FROM movies
@@ -77,6 +77,11 @@ SELECT u.user_id, coalesce(s.n_seen, 0) AS n_seen,
 FROM users u LEFT JOIN seen s ON u.user_id = s.user_id"""
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """A few rows: the first ``n`` by ``order_by`` (a distributed top-k), or any ``n`` without it."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name``, ``row_count`` (all rows)."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -181,7 +186,7 @@ def unseen_candidates(prepared: DataFrame, movies: DataFrame) -> DataFrame:
     """Per prepared user: catalogue movies rated (``n_seen``) and not yet rated (``n_unseen``).
 
     The catalogue size is a scalar subquery, so the plan stays lazy and nothing
-    is pulled to the driver; per-user pairs are never expanded.
+    is pulled to the Spark driver; per-user pairs are never expanded.
     """
     catalogue = movies.select("movie_id").distinct()
     catalogue_size = catalogue.select(F.count(F.lit(1))).scalar()

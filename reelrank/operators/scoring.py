@@ -91,6 +91,17 @@ def score_pairs(pairs: DataFrame, model: Factors, keep_cold: bool = False,
     return joined.select(*cols, dot("_u", "_i").alias("prediction"))
 
 
+def conform_pairs(pairs: DataFrame, user: str = "user_id", item: str = "movie_id",
+                  rating: str = "rating") -> DataFrame:
+    """The model's input: ``user_id``, ``movie_id`` as bigint and ``rating`` as double.
+
+    A missing rating column becomes the placeholder 0.0; scoring never reads it.
+    """
+    r = F.col(rating).cast("double") if rating in pairs.columns else F.lit(0.0)
+    return pairs.select(F.col(user).cast("bigint").alias("user_id"),
+                        F.col(item).cast("bigint").alias("movie_id"), r.alias("rating"))
+
+
 def drop_unscored(scores: DataFrame, col: str = "prediction") -> DataFrame:
     """Remove null and NaN predictions."""
     p = F.col(col)

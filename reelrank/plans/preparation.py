@@ -55,6 +55,12 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.split_ratings(prepared_ratings(spark, data_dir))
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on each side of the hash split of the prepared ratings (usable ratings only)."""
+    split = prepare.split_ratings(prepared_ratings(spark, data_dir))
+    return prepare.split_counts(split)
+
+
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unseen_candidates(prepared_ratings(spark, data_dir),
                                      load(spark, data_dir, "movies"))

@@ -48,7 +48,7 @@ def latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("user_id", "movie_id", "rating", "ts", "received_at")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL, used by the tests.
 QUARANTINE_BAD_RATINGS_SQL = """
 SELECT * FROM (
   SELECT r.*, CASE

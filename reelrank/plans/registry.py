@@ -158,7 +158,7 @@ def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.vectors(MODEL_NAME, version).select("model", "version", "side", "id", "features")
 
 
-# Reference SQL (DuckDB) for the read-only registry jobs and the registry changes.
+# Expected results as DuckDB SQL for the registry jobs, used by the tests.
 BEST_RUN_SQL = """
 SELECT experiment, run_id, run_name, grid_pos, rank, reg_param, rmse FROM (
   SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY rmse, start_time, run_id) AS k

@@ -37,7 +37,7 @@ def score_requests(spark: SparkSession, data_dir: str, store: TableStore | None
     return answers.select("request_id", "valid", "predictions")
 
 
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL, used by the tests.
 _CHOSEN = """
 chosen AS (SELECT request_id, arg_min(received_at, (received_at, body)) AS received_at,
                   arg_min(body, (received_at, body)) AS body

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import prepare, recommend, scoring
 from reelrank.operators.scoring import MODEL_NAME, PRODUCTION
 from reelrank.plans.preparation import prepared_ratings
-from reelrank.sources.tables import load
+from reelrank.sources.tables import load, materialise
 
 # The serving smoke check: five fixed (user, movie) pairs scored after every promotion.
 SMOKE_PAIRS = [(1, 1), (1, 50), (2, 296), (2, 318), (3, 260)]
@@ -113,7 +113,8 @@ def score_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.seen_items(prepared_ratings(spark, data_dir))
+    """Prepared (user, movie) pairs, written once because several branches read them."""
+    return materialise(prepare.seen_items(prepared_ratings(spark, data_dir)), "seen")
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,24 +139,23 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepared_ratings(spark, data_dir)
     movies = load(spark, data_dir, "movies")
-    return recommend.recommend_capped(production(spark, data_dir), movies,
-                                      prepare.seen_items(prepared), prepared.select("user_id"),
-                                      SERVING_CANDIDATE_CAP)
+    seen = _seen(spark, data_dir)
+    return recommend.recommend_capped(production(spark, data_dir), movies, seen,
+                                      seen.select("user_id"), SERVING_CANDIDATE_CAP)
 
 
 def dashboard_top10_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepared_ratings(spark, data_dir)
     movies = load(spark, data_dir, "movies")
     user = scoring.literal_pairs(spark, [(FEATURED_USER, 0)]).select("user_id")
-    recs = recommend.recommend_capped(production(spark, data_dir), movies,
-                                      prepare.seen_items(prepared), user, SERVING_CANDIDATE_CAP)
+    seen = _seen(spark, data_dir).where(F.col("user_id") == FEATURED_USER)
+    recs = recommend.recommend_capped(production(spark, data_dir), movies, seen, user,
+                                      SERVING_CANDIDATE_CAP)
     return recommend.attach_titles(recs, movies, DASHBOARD_TITLE_CHARS, "short_title").select(
         "position", "movie_id", "short_title", "prediction")
 
 
-# Reference SQL (DuckDB, over views named like the tables).
+# Expected results as DuckDB SQL over views named like the tables, used by the tests.
 _MODEL_CTE = """
 prod AS (SELECT arg_max(version, seq) AS version FROM model_aliases
          WHERE model = 'movie_als' AND alias = 'Production'),

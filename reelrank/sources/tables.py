@@ -128,6 +128,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialise(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and scan it back.
+
+    Cuts lineage: later branches and actions read files instead of re-running
+    the plan, and a lost executor costs a re-read, not a recomputation.
+    """
+    from reelrank.session import scratch_folder
+
+    path = scratch_folder(df.sparkSession, prefix)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

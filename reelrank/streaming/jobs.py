@@ -94,9 +94,11 @@ def daily_counts(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def daily_counts_watermarked(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                             lateness: str = LATENESS) -> StreamingQuery:
+                             lateness: str = LATENESS,
+                             files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Append one row per closed event day to ``table``."""
-    return _append(daily_counts(landing_stream(spark, landing, RATINGS_SCHEMA), lateness), table, checkpoint)
+    rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
+    return _append(daily_counts(rows, lateness), table, checkpoint)
 
 
 def score_request_stream(spark: SparkSession, landing: str, model: Factors, table: str,

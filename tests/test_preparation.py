@@ -1,4 +1,4 @@
-"""Preparation and report jobs against their reference SQL, on sf0.01 and the odd tables."""
+"""Preparation and report jobs against their expected-result SQL, on sf0.01 and the odd tables."""
 
 import pytest
 
@@ -15,6 +15,7 @@ CASES = [
     (jobs.with_rated_at, prepare.WITH_RATED_AT_SQL),
     (jobs.seen_items, prepare.SEEN_ITEMS_SQL),
     (jobs.split_ratings, prepare.SPLIT_RATINGS_SQL),
+    (jobs.split_counts, prepare.SPLIT_COUNTS_SQL),
     (jobs.table_counts, reports.TABLE_COUNTS_SQL),
     (jobs.user_stats, reports.USER_STATS_SQL),
     (jobs.top_user_stats, reports.TOP_USER_STATS_SQL),

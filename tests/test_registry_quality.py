@@ -1,4 +1,4 @@
-"""Registry and data-quality jobs against their reference SQL, plus registry-change laws."""
+"""Registry and data-quality jobs against their expected-result SQL, plus registry-change laws."""
 
 import math
 

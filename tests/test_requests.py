@@ -1,4 +1,4 @@
-"""Request parsing, quarantine, coverage and batch answers against reference SQL and small cases."""
+"""Request parsing, quarantine, coverage and batch answers against expected-result SQL and small cases."""
 
 import pytest
 

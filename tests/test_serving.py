@@ -1,4 +1,4 @@
-"""Scoring and recommendation jobs against their reference SQL."""
+"""Scoring and recommendation jobs against their expected-result SQL."""
 
 import pytest
 
