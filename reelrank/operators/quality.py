@@ -19,7 +19,6 @@ from reelrank.sources.tables import materialise, path_exists
 REASONS = ["null_movie", "unknown_movie", "null_rating", "nan_rating", "out_of_range",
            "off_grid", "null_ts", "zero_ts"]
 
-UPSERT_BUCKETS = 64
 
 
 def quarantine_reason(known: str = "_known"):
@@ -85,8 +84,16 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool = False) -> None:
+    """Write rows partitioned by ``bucket``, one task (and file) per bucket."""
+    writer = df.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str,
-                  buckets: int = UPSERT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Merge ``batch`` into the latest-rating table at ``table_path`` and return the table.
 
     The table is partitioned by a hash bucket of the pair. A batch row only
@@ -94,11 +101,14 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     only the buckets holding such rows are rewritten: their merged rows are
     first written to ``staging_path`` (Spark cannot overwrite files a plan is
     reading), then swapped in with a dynamic partition overwrite. Merging the
-    same batch again finds nothing to change and writes nothing.
+    same batch again finds nothing to change and writes nothing. The bucket
+    count defaults to the session's shuffle parallelism and must stay the
+    same for the life of the table.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket(buckets))
     if not path_exists(spark, table_path):
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+        _write_buckets(incoming, table_path, buckets)
         return spark.read.parquet(table_path)
     existing = spark.read.parquet(table_path)
     stored = existing.select("user_id", "movie_id", _order_key().alias("old"))
@@ -112,7 +122,6 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     touched = changed.select("bucket").distinct()
     old = existing.join(touched, "bucket", "left_semi")
     merged = current_per_pair(old.drop("bucket").unionByName(changed.drop("bucket")))
-    merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+    _write_buckets(merged.withColumn("bucket", _bucket(buckets)), staging_path, buckets)
+    _write_buckets(spark.read.parquet(staging_path), table_path, buckets, dynamic=True)
     return spark.read.parquet(table_path)
