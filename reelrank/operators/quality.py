@@ -102,10 +102,10 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     first written to ``staging_path`` (Spark cannot overwrite files a plan is
     reading), then swapped in with a dynamic partition overwrite. Merging the
     same batch again finds nothing to change and writes nothing. The bucket
-    count defaults to the session's shuffle parallelism and must stay the
-    same for the life of the table.
+    count defaults to the cluster's core count and must stay the same for the
+    life of the table.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or spark.sparkContext.defaultParallelism
     incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket(buckets))
     if not path_exists(spark, table_path):
         _write_buckets(incoming, table_path, buckets)
