@@ -22,10 +22,19 @@ def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, data_dir: str, store: TableStore | None = None):
-    """Write quarantined and clean rows to ``store`` (a new one by default); return both."""
+    """Tag every row once and write one table partitioned by ``status``.
+
+    One scan and one join produce both outputs; each reader prunes to its
+    partition. Returns (quarantined rows with reason, clean rows unchanged).
+    """
     store = store or TableStore(spark, store_folder(spark, "quality"))
-    bad, good = quality.quarantine(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
-    return store.overwrite("quarantined_ratings", bad), store.overwrite("clean_ratings", good)
+    tagged = quality.tag_reasons(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    checked = store.overwrite("checked_ratings", tagged.withColumn("status", status),
+                              partition_by=["status"])
+    bad = checked.where(F.col("status") == "quarantined").drop("status")
+    good = checked.where(F.col("status") == "clean").drop("status", "reason")
+    return bad, good
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
