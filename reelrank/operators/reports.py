@@ -67,6 +67,16 @@ SELECT p.movie_id, count(*) AS n_ratings, count(DISTINCT p.user_id) AS n_users,
 FROM prepared p LEFT JOIN movies m ON p.movie_id = m.movie_id
 GROUP BY p.movie_id"""
 
+LANDING_DELAY_PROFILE_SQL = """
+WITH timed AS (SELECT floor((epoch(received_at) - ts) / 86400) AS d FROM ratings
+               WHERE ts IS NOT NULL AND ts <> 0),
+banded AS (SELECT CASE WHEN d < 0 THEN 0 WHEN d < 1 THEN 1 WHEN d < 7 THEN 2 WHEN d < 30 THEN 3
+                       WHEN d < 90 THEN 4 ELSE 5 END AS band_order FROM timed)
+SELECT CAST(band_order AS INTEGER) AS band_order,
+       ['negative', 'same day', '1-6 days', '7-29 days', '30-89 days', '90+ days'][band_order + 1] AS band,
+       count(*) AS n_rows, round(count(*) * 100.0 / (SELECT count(*) FROM timed), 3) AS pct_rows
+FROM banded GROUP BY band_order"""
+
 UNSEEN_CANDIDATES_SQL = f"""WITH {PREPARED_RATINGS_CTE},
 users AS (SELECT DISTINCT user_id FROM prepared),
 catalogue AS (SELECT DISTINCT movie_id FROM movies),
@@ -198,6 +208,35 @@ def unseen_candidates(prepared: DataFrame, movies: DataFrame) -> DataFrame:
         "user_id", n_seen.alias("n_seen"), (catalogue_size - n_seen).cast("bigint").alias("n_unseen"))
 
 
+# Landing-delay bands in days (lower bound inclusive), in order.
+DELAY_BANDS = [("negative", None, 0), ("same day", 0, 1), ("1-6 days", 1, 7), ("7-29 days", 7, 30),
+               ("30-89 days", 30, 90), ("90+ days", 90, None)]
+
+
+def landing_delay_profile(ratings: DataFrame) -> DataFrame:
+    """How long rows take to land after their event: rows and share per delay band.
+
+    Delay is ``received_at`` minus ``ts`` in whole days (floor); rows without an
+    event time (null or 0) are left out. Useful for choosing a stream's
+    lateness bound: the share beyond a band is what that bound would drop.
+    """
+    timed = ratings.where(F.col("ts").isNotNull() & (F.col("ts") != 0))
+    days = F.floor((F.unix_seconds(F.col("received_at")) - F.col("ts")) / 86400)
+    band = None
+    for name, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days < hi)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    order = F.create_map(*[x for k, (name, _, _) in enumerate(DELAY_BANDS) for x in (F.lit(name), F.lit(k))])
+    counts = timed.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n_rows"))
+    total = timed.select(F.count(F.lit(1))).scalar()
+    return counts.select(order[F.col("band")].cast("int").alias("band_order"), "band", "n_rows",
+                         F.round(F.col("n_rows") * 100.0 / total, 3).alias("pct_rows"))
+
+
 def approx_active_counts(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact prepared rows plus HyperLogLog++ estimates of distinct users and movies.
 

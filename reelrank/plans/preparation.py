@@ -96,6 +96,10 @@ def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
                                     load(spark, data_dir, "movies"))
 
 
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.landing_delay_profile(load(spark, data_dir, "ratings"))
+
+
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_active_counts(prepared_ratings(spark, data_dir))
 

@@ -25,6 +25,7 @@ CASES = [
     (jobs.filter_report, reports.FILTER_REPORT_SQL),
     (jobs.movie_popularity, reports.MOVIE_POPULARITY_SQL),
     (jobs.unseen_candidates, reports.UNSEEN_CANDIDATES_SQL),
+    (jobs.landing_delay_profile, reports.LANDING_DELAY_PROFILE_SQL),
 ]
 
 
@@ -33,3 +34,24 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_split_ignores_partitioning_and_keeps_copies_together(spark, odd_dir):
+    prepared = jobs.prepared_ratings(spark, odd_dir)
+    a = prepare.split_ratings(prepared.repartition(3)).collect()
+    b = prepare.split_ratings(prepared.repartition(17, "movie_id")).collect()
+    key = lambda r: (r.user_id, r.movie_id, str(r.rating), r.is_train)
+    assert sorted(map(key, a)) == sorted(map(key, b))
+    sides = {}
+    for r in a:
+        sides.setdefault((r.user_id, r.movie_id), set()).add(r.is_train)
+    assert all(len(v) == 1 for v in sides.values())
+    share = sum(r.is_train for r in a) / len(a)
+    assert 0.75 < share < 0.85
+
+
+def test_random_split_is_disjoint_and_complete(spark, odd_dir):
+    prepared = jobs.prepared_ratings(spark, odd_dir)
+    split = prepare.split_ratings(prepared, method="random")
+    assert split.count() == prepared.count()
+    assert split.where("is_train IS NULL").count() == 0
