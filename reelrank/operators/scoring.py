@@ -27,11 +27,23 @@ PRODUCTION = "Production"
 
 @dataclass
 class Factors:
-    """One model version's vectors: ``users(user_id, features)``, ``items(movie_id, features)``."""
+    """One model version's vectors: ``users(user_id, features)``, ``items(movie_id, features)``.
+
+    ``rank`` is the vector length, when known; scoring uses it for a
+    codegen-friendly dot product.
+    """
 
     users: DataFrame
     items: DataFrame
     version: int | None = None
+    rank: int | None = None
+
+
+def vector_rank(vectors: DataFrame) -> int:
+    """The most common vector length (the smaller on a tie); 0 when there are no vectors."""
+    row = (vectors.groupBy(F.size("features").alias("len")).agg(F.count(F.lit(1)).alias("c"))
+           .orderBy(F.desc("c"), F.asc("len")).first())
+    return 0 if row is None else int(row["len"])
 
 
 def current_aliases(aliases: DataFrame) -> DataFrame:
@@ -63,10 +75,13 @@ def side_vectors(factors: DataFrame, model: str, version: int | None, side: str,
 
 
 def load_factors(factors: DataFrame, model: str, version: int | None) -> Factors:
-    """Both sides of (model, version); the filters reach the Parquet scan."""
+    """Both sides of (model, version); the filters reach the Parquet scan.
+
+    The rank is measured once on the item side (one small aggregate).
+    """
+    items = side_vectors(factors, model, version, "item", "movie_id")
     return Factors(users=side_vectors(factors, model, version, "user", "user_id"),
-                   items=side_vectors(factors, model, version, "item", "movie_id"),
-                   version=version)
+                   items=items, version=version, rank=vector_rank(items) or None)
 
 
 def production_factors(factors: DataFrame, aliases: DataFrame, model: str = MODEL_NAME,
@@ -88,7 +103,7 @@ def score_pairs(pairs: DataFrame, model: Factors, keep_cold: bool = False,
     items = model.items.select(F.col("movie_id").alias(item), F.col("features").alias("_i"))
     joined = pairs.join(users, user, how).join(items, item, how)
     cols = [c for c in pairs.columns]
-    return joined.select(*cols, dot("_u", "_i").alias("prediction"))
+    return joined.select(*cols, dot("_u", "_i", model.rank).alias("prediction"))
 
 
 def conform_pairs(pairs: DataFrame, user: str = "user_id", item: str = "movie_id",

@@ -38,6 +38,7 @@ def quarantine_split(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct raw ratings row."""
     return quality.dedupe(load(spark, data_dir, "ratings"))
 
 

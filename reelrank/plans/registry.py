@@ -97,25 +97,30 @@ def publish(registry: Registry, vectors: DataFrame, model: str, run_id: str,
 
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the finished grid run with the lowest RMSE."""
     return reg.best_run(load(spark, data_dir, "runs"))
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed grid runs per experiment, labelled, every lowest RMSE flagged."""
     return reg.run_leaderboard(load(spark, data_dir, "runs"))
 
 
 def version_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version with run, descriptions, tags, current aliases, latest flag."""
     return reg.version_catalog(load(spark, data_dir, "model_versions"),
                                load(spark, data_dir, "model_aliases"))
 
 
 def resolve_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each alias points now and whether that version is registered and stored."""
     return reg.alias_status(load(spark, data_dir, "model_aliases"),
                             load(spark, data_dir, "model_versions"),
                             load(spark, data_dir, "factors"))
 
 
 def validate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of stored vectors per model, version and side."""
     return reg.validate_factors(load(spark, data_dir, "factors"))
 
 

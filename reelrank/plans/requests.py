@@ -11,14 +11,17 @@ from reelrank.sources.tables import TableStore, load
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record of each valid chosen request, with its position."""
     return rq.parse_requests(load(spark, data_dir, "requests"))
 
 
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen requests whose body cannot be scored, with the reason."""
     return rq.request_errors(load(spark, data_dir, "requests"))
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request: records, cold users, cold movies and scored records."""
     return rq.request_coverage(load(spark, data_dir, "requests"), production(spark, data_dir))
 
 

@@ -52,11 +52,13 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the Production model on the hash test split, with rows scored."""
     scored = scoring.score_pairs(test_rows(spark, data_dir), production(spark, data_dir))
     return scoring.rmse(scored)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting the training mean for every test rating: the bar to beat."""
     split = prepare.split_ratings(prepared_ratings(spark, data_dir)).where(
         F.col("rating").isNotNull() & ~F.isnan("rating"))
     return scoring.constant_rmse(split.where(F.col("is_train")), split.where(~F.col("is_train")))
@@ -76,9 +78,10 @@ def rmse_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     items = vecs.where(F.col("side") == "item").select(
         "model", "version", F.col("id").alias("movie_id"), F.col("features").alias("_i"))
     tests = test_rows(spark, data_dir)
+    rank = scoring.vector_rank(vecs.where(F.col("side") == "item"))
     scored = (tests.join(users, "user_id").join(items, ["model", "version", "movie_id"])
               .select("model", "version", "rating",
-                      scoring.dot("_u", "_i").alias("prediction")))
+                      scoring.dot("_u", "_i", rank or None).alias("prediction")))
     ok = ~F.isnan("prediction")
     err = F.when(ok, F.pow(F.col("rating") - F.col("prediction").cast("double"), 2))
     per_version = scored.groupBy("model", "version").agg(
@@ -88,6 +91,7 @@ def rmse_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoke_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five fixed check pairs scored with the Production model (null when unscorable)."""
     model = production(spark, data_dir)
     pairs = scoring.literal_pairs(spark, SMOKE_PAIRS)
     scored = scoring.score_pairs(pairs, model, keep_cold=True)
@@ -97,6 +101,7 @@ def smoke_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated pair scored with pinned version 10 and with the Staging alias, side by side."""
     factors = load(spark, data_dir, "factors")
     aliases = load(spark, data_dir, "model_aliases")
     staging_version = scoring.resolve_alias(aliases, MODEL_NAME, STAGING)
@@ -118,6 +123,7 @@ def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 1's 10 best unrated catalogue movies under the Production model, with titles."""
     movies = load(spark, data_dir, "movies")
     user = scoring.literal_pairs(spark, [(FEATURED_USER, 0)]).select("user_id")
     recs = recommend.recommend_top_n(production(spark, data_dir), movies, _seen(spark, data_dir),
@@ -126,6 +132,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 best unrated catalogue movies for every user the Production model knows."""
     movies = load(spark, data_dir, "movies")
     recs = recommend.recommend_top_n(production(spark, data_dir), movies, _seen(spark, data_dir))
     return recommend.attach_titles(recs, movies).select(
@@ -133,12 +140,14 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As recommend_unseen, with single-precision candidate retrieval (exact scores)."""
     movies = load(spark, data_dir, "movies")
     return recommend.recommend_top_n(production(spark, data_dir), movies, _seen(spark, data_dir),
                                      precision="float32")
 
 
 def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prepared user, the best 10 among its first 500 unrated catalogue movies."""
     movies = load(spark, data_dir, "movies")
     seen = _seen(spark, data_dir)
     return recommend.recommend_capped(production(spark, data_dir), movies, seen,
@@ -146,6 +155,7 @@ def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_top10_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User 1's capped top 10 with titles cut to 30 characters, for the dashboard."""
     movies = load(spark, data_dir, "movies")
     user = scoring.literal_pairs(spark, [(FEATURED_USER, 0)]).select("user_id")
     seen = _seen(spark, data_dir).where(F.col("user_id") == FEATURED_USER)
