@@ -115,17 +115,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write a DataFrame as a Parquet table folder; ``overwrite`` replaces, never appends."""
-    writer = df.write.mode(mode).format("parquet")
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
+                format: str = "parquet") -> None:
+    """Write a DataFrame as a table folder (Parquet by default); ``overwrite`` replaces, never appends."""
+    writer = df.write.mode(mode).format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet table folder."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Scan a table folder (Parquet by default)."""
+    return spark.read.format(format).load(path)
 
 
 def materialise(df: DataFrame, prefix: str) -> DataFrame:

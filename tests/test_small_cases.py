@@ -171,3 +171,32 @@ def test_approx_counts_and_quantiles_within_bounds(spark, sf01):
             assert got in vals
             ranks = [k + 1 for k, v in enumerate(vals) if v == got]
             assert min(abs(k - p * n) for k in ranks) <= max(1, 0.01 * n) + 1
+
+
+def test_conform_pairs_adds_placeholder_rating(spark):
+    pairs = spark.createDataFrame([(1, 10)], "user_id int, movie_id int")
+    row = scoring.conform_pairs(pairs).first()
+    assert (row.user_id, row.movie_id, row.rating) == (1, 10, 0.0)
+    typed = scoring.conform_pairs(spark.createDataFrame([(1, 10, 4)], "user_id int, movie_id int, rating int"))
+    assert typed.schema.simpleString() == "struct<user_id:bigint,movie_id:bigint,rating:double>"
+    assert typed.first().rating == 4.0
+
+
+def test_preview_orders_before_limiting(spark):
+    df = spark.createDataFrame([(k, 10 - k) for k in range(10)], "a int, b int")
+    assert [r.a for r in reports.preview(df, 3, [F.asc("b")]).collect()] == [9, 8, 7]
+    assert reports.preview(df, 4).count() == 4
+
+
+def test_table_round_trip_in_other_formats(spark, scratch):
+    import os
+    import uuid
+
+    from reelrank.sources.tables import read_table, write_table
+    df = spark.createDataFrame([(1, "a, \"b\""), (2, None)], "k int, v string")
+    for fmt in ("parquet", "orc", "json"):
+        path = os.path.join(scratch, f"fmt-{fmt}-{uuid.uuid4().hex[:6]}")
+        write_table(df, path, format=fmt)
+        write_table(df, path, format=fmt)
+        back = read_table(spark, path, fmt).selectExpr("CAST(k AS INT) AS k", "v")
+        assert sorted(back.collect(), key=lambda r: r.k) == sorted(df.collect(), key=lambda r: r.k)
