@@ -117,17 +117,24 @@ def score_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
         "pinned_prediction", "staging_prediction")
 
 
-def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared (user, movie) pairs, written once because several branches read them."""
-    return materialise(prepare.seen_items(prepared_ratings(spark, data_dir)), "seen")
+def _seen(spark: SparkSession, data_dir: str, user: int | None = None, written: bool = False) -> DataFrame:
+    """Prepared (user, movie) pairs, optionally of one user.
+
+    ``written`` stores them once when several branches of a job read them;
+    a filter on one user reaches the ratings scan and the per-user counts.
+    """
+    seen = prepare.seen_items(prepared_ratings(spark, data_dir))
+    if user is not None:
+        seen = seen.where(F.col("user_id") == user)
+    return materialise(seen, "seen") if written else seen
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User 1's 10 best unrated catalogue movies under the Production model, with titles."""
     movies = load(spark, data_dir, "movies")
     user = scoring.literal_pairs(spark, [(FEATURED_USER, 0)]).select("user_id")
-    recs = recommend.recommend_top_n(production(spark, data_dir), movies, _seen(spark, data_dir),
-                                     users=user)
+    recs = recommend.recommend_top_n(production(spark, data_dir), movies,
+                                     _seen(spark, data_dir, FEATURED_USER), users=user)
     return recommend.attach_titles(recs, movies).select("position", "movie_id", "title", "prediction")
 
 
@@ -149,7 +156,7 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prepared user, the best 10 among its first 500 unrated catalogue movies."""
     movies = load(spark, data_dir, "movies")
-    seen = _seen(spark, data_dir)
+    seen = _seen(spark, data_dir, written=True)
     return recommend.recommend_capped(production(spark, data_dir), movies, seen,
                                       seen.select("user_id"), SERVING_CANDIDATE_CAP)
 
@@ -158,7 +165,7 @@ def dashboard_top10_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """User 1's capped top 10 with titles cut to 30 characters, for the dashboard."""
     movies = load(spark, data_dir, "movies")
     user = scoring.literal_pairs(spark, [(FEATURED_USER, 0)]).select("user_id")
-    seen = _seen(spark, data_dir).where(F.col("user_id") == FEATURED_USER)
+    seen = _seen(spark, data_dir, FEATURED_USER, written=True)
     recs = recommend.recommend_capped(production(spark, data_dir), movies, seen, user,
                                       SERVING_CANDIDATE_CAP)
     return recommend.attach_titles(recs, movies, DASHBOARD_TITLE_CHARS, "short_title").select(
