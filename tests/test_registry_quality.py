@@ -55,3 +55,40 @@ def test_promotion_appends_alias_rows_above_every_seq(spark, sf01):
     rows = reg.alias_rows(reg.promotion_rows(versions, aliases)).collect()
     top = aliases.agg(F.max("seq")).first()[0]
     assert sorted(r.seq for r in rows) == list(range(top + 1, top + 1 + len(rows)))
+
+
+@pytest.mark.parametrize("cutoff", ["2019-01-01", "2023-06-01", "2026-06-01"])
+def test_upsert_result_does_not_depend_on_cutoff(spark, odd_dir, cutoff):
+    import datetime as dt
+
+    from reelrank.operators import quality
+    from reelrank.session import scratch_folder, store_folder
+    from reelrank.sources.tables import load
+
+    ratings = load(spark, odd_dir, "ratings")
+    at = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp")
+    table = store_folder(spark, "upsert-law")
+    quality.upsert_latest(spark, table, ratings.where(F.col("received_at") < at), scratch_folder(spark, "u"))
+    merged = quality.upsert_latest(spark, table, ratings.where(F.col("received_at") >= at),
+                                   scratch_folder(spark, "u"))
+    assert_same(merged.select("user_id", "movie_id", "rating", "ts", "received_at"), duck(odd_dir),
+                qjobs.LATEST_RATING_UPSERT_SQL)
+
+
+def test_score_requests_side_tables(spark, sf01):
+    import json
+
+    from reelrank.session import store_folder
+    from reelrank.sources.tables import TableStore
+
+    store = TableStore(spark, store_folder(spark, "responses-test"))
+    from reelrank.plans import requests as req_jobs
+    answers = {r.request_id: r for r in req_jobs.score_requests(spark, sf01, store).collect()}
+    invalid = {r.request_id: r.reason for r in store.read("invalid_requests").collect()}
+    assert set(invalid) == {k for k, r in answers.items() if not r.valid}
+    assert set(invalid.values()) <= {"unparsable", "no_records", "bad_record"}
+    for row in store.read("responses").collect():
+        body = json.loads(row.response)
+        want = answers[row.request_id].predictions
+        assert len(body["predictions"]) == len(want)
+        assert all((a is None and b is None) or abs(a - b) < 1e-4 for a, b in zip(body["predictions"], want))
