@@ -7,9 +7,11 @@ with fewer than 5 kept rows.
 
 Plan shape: the two counts are partial aggregates (map-side combine, so a hot
 movie holding a third of all rows costs one row per task before the shuffle).
-The kept rows come from two left-semi joins against the active id sets; AQE
-broadcasts an id set only after measuring it, and otherwise splits a skewed
-partition of the ratings side. No window over raw rows is used, because a
+The active id sets are written once (one row per id) and the kept rows come
+from two left-semi joins against them; AQE broadcasts a set only after
+measuring it, and otherwise splits the partition of a hot movie or user
+across tasks (it can do so because the set is a stored table, not an
+aggregate inside the same plan). No window over raw rows is used, because a
 window would send every row of a hot movie to one task.
 """
 
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_train, rated_at
+from reelrank.sources.tables import materialise
 
 MIN_USER_RATINGS = 5
 MIN_MOVIE_RATINGS = 10
@@ -82,14 +85,29 @@ def active_items(ratings: DataFrame, min_ratings: int = MIN_MOVIE_RATINGS) -> Da
     return rating_counts(rows, "movie_id").where(F.col("n") >= min_ratings)
 
 
+def active_id_sets(ratings: DataFrame, min_user: int = MIN_USER_RATINGS,
+                   min_movie: int = MIN_MOVIE_RATINGS, written: bool = True):
+    """The active user ids and active movie ids, as two one-column DataFrames.
+
+    ``written`` stores each set once in the checkpoint folder (one row per
+    id). Joining the ratings against a stored set, rather than against an
+    aggregate inside the same plan, lets AQE split the partition of a hot
+    movie or user across tasks; it also spares every later action the counts.
+    """
+    users = active_users(ratings, min_user).select("user_id")
+    movies = active_items(ratings, min_movie).select("movie_id")
+    if written:
+        users, movies = materialise(users, "active-users"), materialise(movies, "active-movies")
+    return users, movies
+
+
 def filter_cold_start(ratings: DataFrame, min_user: int = MIN_USER_RATINGS,
-                      min_movie: int = MIN_MOVIE_RATINGS) -> DataFrame:
+                      min_movie: int = MIN_MOVIE_RATINGS, written: bool = True) -> DataFrame:
     """Rows whose user and movie are both active, counted over all rows, in one pass.
 
     Every column of ``ratings`` is kept unchanged and duplicates survive.
     """
-    users = active_users(ratings, min_user).select("user_id")
-    movies = active_items(ratings, min_movie).select("movie_id")
+    users, movies = active_id_sets(ratings, min_user, min_movie, written)
     return (ratings.where(F.col("movie_id").isNotNull())
             .join(users, "user_id", "left_semi")
             .join(movies, "movie_id", "left_semi")

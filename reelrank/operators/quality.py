@@ -36,10 +36,11 @@ def quarantine_reason(known: str = "_known"):
 def tag_reasons(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """All ratings rows with a ``reason`` column (null for clean rows).
 
-    Known movie ids come from a left join with the catalogue ids; AQE
-    broadcasts them once measured or splits the hot movie's partition.
+    ``movies`` holds one row per movie id (the catalogue's key). Known ids come
+    from a left join with the catalogue scan itself, so AQE can broadcast it
+    once measured or split the hot movie's partition of the ratings.
     """
-    known = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    known = movies.select("movie_id").withColumn("_known", F.lit(True))
     tagged = ratings.join(known, "movie_id", "left")
     return tagged.select(*ratings.columns, quarantine_reason().alias("reason"))
 

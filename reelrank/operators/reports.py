@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_usable_rating
-from reelrank.operators.prepare import PREPARED_RATINGS_CTE, active_items, active_users
+from reelrank.operators.prepare import PREPARED_RATINGS_CTE, active_id_sets
 
 TOP_N = 10
 
@@ -164,8 +164,9 @@ def filter_report(ratings: DataFrame, min_user: int = 5, min_movie: int = 10) ->
     zero in decimal arithmetic (6.25 gives 6.3) and is null for an empty table.
     """
     rows = ratings.select("user_id", "movie_id")
-    users = active_users(rows, min_user).select("user_id", F.lit(True).alias("user_ok"))
-    movies = active_items(rows, min_movie).select("movie_id", F.lit(True).alias("movie_ok"))
+    user_ids, movie_ids = active_id_sets(rows, min_user, min_movie)
+    users = user_ids.withColumn("user_ok", F.lit(True))
+    movies = movie_ids.withColumn("movie_ok", F.lit(True))
     tagged = rows.join(users, "user_id", "left").join(movies, "movie_id", "left")
     both = tagged.agg(
         F.count(F.lit(1)).alias("rows_before"),
@@ -198,9 +199,8 @@ def unseen_candidates(prepared: DataFrame, movies: DataFrame) -> DataFrame:
     The catalogue size is a scalar subquery, so the plan stays lazy and nothing
     is pulled to the Spark driver; per-user pairs are never expanded.
     """
-    catalogue = movies.select("movie_id").distinct()
-    catalogue_size = catalogue.select(F.count(F.lit(1))).scalar()
-    pairs = prepared.select("user_id", "movie_id").join(catalogue, "movie_id", "left_semi")
+    catalogue_size = movies.select(F.count_distinct("movie_id")).scalar()
+    pairs = prepared.select("user_id", "movie_id").join(movies.select("movie_id"), "movie_id", "left_semi")
     seen = pairs.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n_seen"))
     users = prepared.select("user_id").distinct()
     n_seen = F.coalesce(F.col("n_seen"), F.lit(0)).cast("bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_usable_rating
 from reelrank.functions.vectors import dot
+from reelrank.sources.tables import materialise
 
 MODEL_NAME = "movie_als"
 PRODUCTION = "Production"
@@ -74,19 +75,24 @@ def side_vectors(factors: DataFrame, model: str, version: int | None, side: str,
     return rows.select(F.col("id").alias(id_name), "features").dropDuplicates([id_name])
 
 
-def load_factors(factors: DataFrame, model: str, version: int | None) -> Factors:
+def load_factors(factors: DataFrame, model: str, version: int | None, written: bool = False) -> Factors:
     """Both sides of (model, version); the filters reach the Parquet scan.
 
     The rank is measured once on the item side (one small aggregate).
+    ``written`` stores the de-duplicated vectors once in the checkpoint
+    folder: jobs that join many pairs use it so that AQE can split a hot
+    movie's or user's partition against a stored table.
     """
+    users = side_vectors(factors, model, version, "user", "user_id")
     items = side_vectors(factors, model, version, "item", "movie_id")
-    return Factors(users=side_vectors(factors, model, version, "user", "user_id"),
-                   items=items, version=version, rank=vector_rank(items) or None)
+    if written and version is not None:
+        users, items = materialise(users, "user-vectors"), materialise(items, "item-vectors")
+    return Factors(users=users, items=items, version=version, rank=vector_rank(items) or None)
 
 
 def production_factors(factors: DataFrame, aliases: DataFrame, model: str = MODEL_NAME,
-                       alias: str = PRODUCTION) -> Factors:
-    return load_factors(factors, model, resolve_alias(aliases, model, alias))
+                       alias: str = PRODUCTION, written: bool = False) -> Factors:
+    return load_factors(factors, model, resolve_alias(aliases, model, alias), written)
 
 
 def score_pairs(pairs: DataFrame, model: Factors, keep_cold: bool = False,

@@ -28,9 +28,10 @@ DASHBOARD_TITLE_CHARS = 30
 SERVING_CANDIDATE_CAP = 500
 
 
-def production(spark: SparkSession, data_dir: str) -> scoring.Factors:
+def production(spark: SparkSession, data_dir: str, written: bool = False) -> scoring.Factors:
+    """The Production model of ``movie_als``; ``written`` stores its vectors for large joins."""
     return scoring.production_factors(load(spark, data_dir, "factors"),
-                                      load(spark, data_dir, "model_aliases"))
+                                      load(spark, data_dir, "model_aliases"), written=written)
 
 
 def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +49,12 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated pair the Production model can score, with its prediction (NaN kept)."""
-    return scoring.score_pairs(rated_pairs(spark, data_dir), production(spark, data_dir))
+    return scoring.score_pairs(rated_pairs(spark, data_dir), production(spark, data_dir, written=True))
 
 
 def rmse_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the Production model on the hash test split, with rows scored."""
-    scored = scoring.score_pairs(test_rows(spark, data_dir), production(spark, data_dir))
+    scored = scoring.score_pairs(test_rows(spark, data_dir), production(spark, data_dir, written=True))
     return scoring.rmse(scored)
 
 
@@ -72,7 +73,7 @@ def rmse_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     factors = load(spark, data_dir, "factors")
     versions = factors.select("model", "version").distinct()
-    vecs = factors.dropDuplicates(["model", "version", "side", "id"])
+    vecs = materialise(factors.dropDuplicates(["model", "version", "side", "id"]), "all-vectors")
     users = vecs.where(F.col("side") == "user").select(
         "model", "version", F.col("id").alias("user_id"), F.col("features").alias("_u"))
     items = vecs.where(F.col("side") == "item").select(
@@ -101,20 +102,29 @@ def smoke_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated pair scored with pinned version 10 and with the Staging alias, side by side."""
+    """Every rated pair scored with pinned version 10 and with the Staging alias, side by side.
+
+    Both versions' vectors are first put side by side per id (small tables,
+    written once), so the pairs are joined only twice: by user, then by movie.
+    """
     factors = load(spark, data_dir, "factors")
     aliases = load(spark, data_dir, "model_aliases")
     staging_version = scoring.resolve_alias(aliases, MODEL_NAME, STAGING)
     pinned = scoring.load_factors(factors, MODEL_NAME, PINNED_VERSION)
     staged = scoring.load_factors(factors, MODEL_NAME, staging_version)
-    pairs = rated_pairs(spark, data_dir)
-    a = scoring.score_pairs(pairs, pinned, keep_cold=True).withColumnRenamed(
-        "prediction", "pinned_prediction")
-    b = scoring.score_pairs(pairs, staged, keep_cold=True).withColumnRenamed(
-        "prediction", "staging_prediction")
-    return a.join(b, ["user_id", "movie_id"]).select(
+
+    def both(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+        pair = a.select(key, F.col("features").alias("_p")).join(
+            b.select(key, F.col("features").alias("_s")), key, "full")
+        return materialise(pair, f"both-{key}")
+
+    users = both(pinned.users, staged.users, "user_id").withColumnsRenamed({"_p": "_pu", "_s": "_su"})
+    items = both(pinned.items, staged.items, "movie_id").withColumnsRenamed({"_p": "_pi", "_s": "_si"})
+    joined = rated_pairs(spark, data_dir).join(users, "user_id", "left").join(items, "movie_id", "left")
+    return joined.select(
         "user_id", "movie_id", F.lit(staging_version).cast("int").alias("staging_version"),
-        "pinned_prediction", "staging_prediction")
+        scoring.dot("_pu", "_pi", pinned.rank).alias("pinned_prediction"),
+        scoring.dot("_su", "_si", staged.rank).alias("staging_prediction"))
 
 
 def _seen(spark: SparkSession, data_dir: str, user: int | None = None, written: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ def test_counts_read_only_the_counted_column(spark, sf01):
 
 
 def test_model_filters_reach_the_factor_scan(spark, sf01):
-    text = plan_text(serving.score_pairs(spark, sf01))
+    text = plan_text(serving.smoke_score_pairs(spark, sf01))
     assert "EqualTo(model,movie_als)" in text
     assert "EqualTo(version," in text and "EqualTo(side,user)" in text
 
@@ -30,7 +30,9 @@ def test_model_filters_reach_the_factor_scan(spark, sf01):
 def test_cold_start_filter_has_no_window_over_rows(spark, sf01):
     text = plan_text(preparation.filter_cold_start(spark, sf01))
     assert "Window" not in text
-    assert text.count("HashAggregate") >= 4  # partial and final count per side
+    assert text.count("LeftSemi") >= 2  # against the stored active id sets
+    counts = plan_text(preparation.active_items(spark, sf01))
+    assert counts.count("HashAggregate") >= 2 and "Window" not in counts
 
 
 def test_top_lists_are_distributed_top_k(spark, sf01):
