@@ -107,7 +107,9 @@ def score_request_stream(spark: SparkSession, landing: str, model: Factors, tabl
 
     The model is fixed when the stream starts: its vectors are static
     DataFrames joined to each micro-batch (stream-static left joins, so cold
-    records stay with a null prediction). Every landed row counts, retries
+    records stay with a null prediction). A static side is evaluated again
+    for every micro-batch, so pass vectors written once
+    (``load_factors(..., written=True)``). Every landed row counts, retries
     included. Returns the scoring and the quarantine queries.
     """
     requests = landing_stream(spark, landing, REQUESTS_SCHEMA)
