@@ -200,3 +200,18 @@ def test_table_round_trip_in_other_formats(spark, scratch):
         write_table(df, path, format=fmt)
         back = read_table(spark, path, fmt).selectExpr("CAST(k AS INT) AS k", "v")
         assert sorted(back.collect(), key=lambda r: r.k) == sorted(df.collect(), key=lambda r: r.k)
+
+
+def test_drop_unscored_removes_null_and_nan(spark):
+    df = spark.createDataFrame([(1, 1.5), (2, None), (3, float("nan"))], "k int, prediction float")
+    assert [r.k for r in scoring.drop_unscored(df).collect()] == [1]
+
+
+def test_quarantine_reasons_are_the_documented_codes(spark, odd_dir):
+    from reelrank.operators import quality
+    from reelrank.sources.tables import load
+
+    bad, good = quality.quarantine(load(spark, odd_dir, "ratings"), load(spark, odd_dir, "movies"))
+    seen = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert seen <= set(quality.REASONS) and len(seen) >= 6
+    assert bad.count() + good.count() == load(spark, odd_dir, "ratings").count()
