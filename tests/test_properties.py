@@ -69,3 +69,32 @@ def test_latest_per_pair_matches_brute_force(spark, rows):
         if k not in want or order(r) > order(want[k]):
             want[k] = r
     assert got == {k: _key((r[2], r[3])) for k, r in want.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(catalogue=st.sets(st.integers(1, 300), min_size=1, max_size=60),
+       seen=st.lists(st.tuples(st.integers(1, 4), st.integers(1, 300)), max_size=80),
+       cap=st.integers(1, 12))
+def test_cap_limits_match_brute_force(spark, catalogue, seen, cap):
+    from reelrank.operators import recommend
+
+    movies = spark.createDataFrame([(m,) for m in sorted(catalogue)], "movie_id bigint")
+    numbered = recommend.number_catalogue(movies, partitions=5)
+    got_numbers = {r.movie_id: r.cat_no for r in numbered.collect()}
+    ordered = sorted(catalogue)
+    assert got_numbers == {m: k + 1 for k, m in enumerate(ordered)}
+
+    users = spark.createDataFrame([(u,) for u in range(1, 5)], "user_id bigint")
+    seen_df = spark.createDataFrame(seen or [(1, 1)], "user_id bigint, movie_id bigint")
+    if not seen:
+        seen_df = seen_df.where("false")
+    limits = {r.user_id: r.limit for r in recommend.cap_limits(users, numbered, seen_df, cap).collect()}
+    for user in range(1, 5):
+        rated = {m for u, m in seen if u == user}
+        unseen_numbers = [k + 1 for k, m in enumerate(ordered) if m not in rated]
+        if len(unseen_numbers) >= cap:
+            # The limit is exactly the catalogue number of the cap-th unrated movie.
+            assert limits[user] == unseen_numbers[cap - 1]
+        else:
+            # Fewer unrated movies than the cap: the limit covers them all.
+            assert not unseen_numbers or limits[user] >= unseen_numbers[-1]
