@@ -123,8 +123,8 @@ def test_version_ten_is_latest(spark):
     assert got[9].aliases == ["Production"] and got[1].aliases == [] and got[1].run_short == "abcdef01"
 
 
-@pytest.mark.parametrize("precision", ["float64", "float32"])
-def test_blocked_top_n_equals_brute_force_across_many_tiles(spark, precision):
+@pytest.mark.parametrize("precision,chunk", [("float64", 512), ("float32", 512), ("float64", 3)])
+def test_blocked_top_n_equals_brute_force_across_many_tiles(spark, precision, chunk):
     rng = np.random.default_rng(7)
     n_users, n_items, rank = 60, 90, 4
     U = rng.integers(0, 4, size=(n_users, rank)) / 4.0
@@ -138,7 +138,7 @@ def test_blocked_top_n_equals_brute_force_across_many_tiles(spark, precision):
     seen = spark.createDataFrame(seen_pairs, "user_id bigint, movie_id bigint")
     catalogue = items.select("movie_id").where("movie_id <> 1003")
     got = recommend.recommend_top_n(Factors(users, items), catalogue, seen, n=7, users_per_block=8,
-                                    items_per_block=11, precision=precision).collect()
+                                    items_per_block=11, precision=precision, user_chunk=chunk).collect()
     seen_set = set(seen_pairs)
     want = []
     for u in range(n_users):
