@@ -97,9 +97,11 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
                   buckets: int | None = None) -> DataFrame:
     """Merge ``batch`` into the latest-rating table at ``table_path`` and return the table.
 
-    The table is partitioned by a hash bucket of the pair. A batch row only
-    matters when it beats the stored row of its pair (or the pair is new);
-    only the buckets holding such rows are rewritten: their merged rows are
+    The table is partitioned by a hash bucket of the pair. Only the buckets
+    the batch falls in are read (partition pruning on a list of at most
+    ``buckets`` numbers). A batch row only matters when it beats the stored
+    row of its pair (or the pair is new); only the buckets holding such rows
+    are rewritten: their merged rows are
     first written to ``staging_path`` (Spark cannot overwrite files a plan is
     reading), then swapped in with a dynamic partition overwrite. Merging the
     same batch again finds nothing to change and writes nothing. The bucket
@@ -112,16 +114,21 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
         _write_buckets(incoming, table_path, buckets)
         return spark.read.parquet(table_path)
     existing = spark.read.parquet(table_path)
-    stored = existing.select("user_id", "movie_id", _order_key().alias("old"))
+    incoming = materialise(incoming, "upsert-incoming")
+    # At most ``buckets`` numbers: the partitions the batch can touch. Filtering
+    # on them prunes the stored table at the scan.
+    batch_buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    stored = (existing.where(F.col("bucket").isin(batch_buckets))
+              .select("user_id", "movie_id", _order_key().alias("old")))
     changed = (incoming.withColumn("new", _order_key())
                .join(stored, ["user_id", "movie_id"], "left")
                .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
                .select("user_id", "movie_id", "rating", "ts", "received_at", "bucket"))
     changed = materialise(changed, "upsert-changes")
-    if changed.limit(1).count() == 0:
+    touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
+    if not touched:
         return existing
-    touched = changed.select("bucket").distinct()
-    old = existing.join(touched, "bucket", "left_semi")
+    old = existing.where(F.col("bucket").isin(touched))
     merged = current_per_pair(old.drop("bucket").unionByName(changed.drop("bucket")))
     _write_buckets(merged.withColumn("bucket", _bucket(buckets)), staging_path, buckets)
     _write_buckets(spark.read.parquet(staging_path), table_path, buckets, dynamic=True)
