@@ -46,3 +46,23 @@ def test_running_counts_survive_restart(spark, scratch):
     jobs.run_until_caught_up(jobs.running_movie_counts(spark, landing, table, ckpt))
     got = {r.movie_id: (r.n_rows, r.n_valid, r.avg_rating) for r in spark.read.parquet(table).collect()}
     assert got == {7: (3, 2, 3.0), 8: (1, 0, None)}
+
+
+def test_ingest_stopped_mid_run_restarts_without_loss_or_repeats(spark, scratch):
+    import time
+
+    root = os.path.join(scratch, f"ingest-{uuid.uuid4().hex[:8]}")
+    landing, table, ckpt = root + "/landing", root + "/table", root + "/ckpt"
+    expected = []
+    for k in range(6):
+        rows = [(k * 10 + j, 7, 3.0, BASE + k * DAY) for j in range(5)] + [(k * 10, 7, 3.0, BASE + k * DAY)]
+        expected += rows
+        _land(spark, landing, f"f{k}", rows)
+    query = jobs.ingest_ratings(spark, landing, table, ckpt)
+    deadline = time.time() + 60
+    while query.isActive and (query.lastProgress is None) and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()  # typically after the first of three micro-batches
+    jobs.run_until_caught_up(jobs.ingest_ratings(spark, landing, table, ckpt))
+    got = sorted((r.user_id, r.movie_id, r.rating, r.rated_at is not None) for r in spark.read.parquet(table).collect())
+    assert got == sorted((u, m, r, True) for u, m, r, _ in expected)
