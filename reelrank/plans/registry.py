@@ -66,8 +66,15 @@ class Registry:
         self.store.append("model_aliases", conform(rows, MODEL_ALIASES_SCHEMA))
 
     def write_vectors(self, vectors: DataFrame) -> None:
-        """Append vectors, partitioned by model and version so readers prune to one version."""
-        self.store.append("factors", conform(vectors, FACTORS_SCHEMA), partition_by=["model", "version"])
+        """Write one version's vectors into its own (model, version) partition.
+
+        Dynamic partition overwrite replaces only that partition, so a rerun
+        after a failure between this write and the registry rows rewrites the
+        same vectors instead of adding them twice; readers prune to one version.
+        """
+        (conform(vectors, FACTORS_SCHEMA).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("model", "version")
+         .parquet(self.store.path("factors")))
 
     def vectors(self, model: str, version: int) -> DataFrame:
         df = conform(self.store.read("factors"), FACTORS_SCHEMA)

@@ -92,3 +92,18 @@ def test_score_requests_side_tables(spark, sf01):
         want = answers[row.request_id].predictions
         assert len(body["predictions"]) == len(want)
         assert all((a is None and b is None) or abs(a - b) < 1e-4 for a, b in zip(body["predictions"], want))
+
+
+def test_rewriting_a_version_does_not_duplicate_vectors(spark, sf01):
+    from reelrank.plans.registry import Registry
+    from reelrank.sources.tables import load
+
+    registry = Registry.from_tables(spark, sf01)
+    vectors = load(spark, sf01, "factors").where("model = 'movie_als' AND version = 11").dropDuplicates(
+        ["side", "id"]).select(F.lit("movie_als").alias("model"), F.lit(12).alias("version"),
+                               "side", "id", "features")
+    registry.write_vectors(vectors)
+    registry.write_vectors(vectors)  # a rerun after a failure
+    registry.write_vectors(vectors.withColumn("version", F.lit(13)))
+    assert registry.vectors("movie_als", 12).count() == vectors.count()
+    assert registry.vectors("movie_als", 13).count() == vectors.count()
