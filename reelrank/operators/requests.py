@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import requests as rq
+from reelrank.functions.vectors import dot
 from reelrank.operators.scoring import Factors, score_pairs
 
 
@@ -67,15 +68,15 @@ def request_coverage(requests: DataFrame, model: Factors) -> DataFrame:
     """Per valid request: records, records with a cold user, with a cold movie, and scored."""
     v = validate(choose_requests(requests)).where(F.col("valid"))
     recs = explode_records(v)
-    users = model.users.select("user_id", F.lit(True).alias("_uk"))
-    items = model.items.select("movie_id", F.lit(True).alias("_ik"))
-    scored = score_pairs(recs, model, keep_cold=True)
-    flags = (scored.join(users, "user_id", "left").join(items, "movie_id", "left")
-             .groupBy("request_id").agg(
-                 F.count(F.when(F.col("_uk").isNull(), F.lit(1))).alias("n_cold_user"),
-                 F.count(F.when(F.col("_ik").isNull(), F.lit(1))).alias("n_cold_item"),
-                 F.count(F.when(F.col("prediction").isNotNull() & ~F.isnan("prediction"),
-                                F.lit(1))).alias("n_scored")))
+    # One left join per side gives both the cold flags and the score.
+    users = model.users.select("user_id", F.col("features").alias("_u"))
+    items = model.items.select("movie_id", F.col("features").alias("_i"))
+    joined = recs.join(users, "user_id", "left").join(items, "movie_id", "left")
+    p = dot("_u", "_i", model.rank)
+    flags = joined.groupBy("request_id").agg(
+        F.count(F.when(F.col("_u").isNull(), F.lit(1))).alias("n_cold_user"),
+        F.count(F.when(F.col("_i").isNull(), F.lit(1))).alias("n_cold_item"),
+        F.count(F.when(p.isNotNull() & ~F.isnan(p), F.lit(1))).alias("n_scored"))
     base = v.select("request_id", F.size("records").alias("n_records"))
     return base.join(flags, "request_id", "left").select(
         "request_id", F.col("n_records").cast("int").alias("n_records"),
