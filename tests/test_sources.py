@@ -56,3 +56,10 @@ def test_csv_types_are_inferred(spark, scratch):
     rows = sorted(df.collect(), key=lambda r: r.user_id)
     assert rows[1].movie_id is None and rows[1].ts is None and rows[1].rating != rows[1].rating
     assert str(rows[0].received_at) == "2020-01-01 00:00:00"
+
+
+def test_zipped_csv_rejects_a_uri_staging_folder(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        read_zipped_csv(spark, scratch, "movies.csv", SCHEMA, staging="s3a://bucket/staging")
