@@ -62,4 +62,5 @@ def test_zipped_csv_rejects_a_uri_staging_folder(spark, scratch):
     import pytest
 
     with pytest.raises(ValueError):
-        read_zipped_csv(spark, scratch, "movies.csv", SCHEMA, staging="s3a://bucket/staging")
+        # A made-up object-store location, never contacted.
+        read_zipped_csv(spark, scratch, "movies.csv", SCHEMA, staging="s3a://example-bucket/staging")
