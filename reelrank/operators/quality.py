@@ -93,7 +93,7 @@ def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool = False
     writer.parquet(path)
 
 
-def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str,
+def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
                   buckets: int | None = None) -> DataFrame:
     """Merge ``batch`` into the latest-rating table at ``table_path`` and return the table.
 
@@ -101,10 +101,10 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     the batch falls in are read (partition pruning on a list of at most
     ``buckets`` numbers). A batch row only matters when it beats the stored
     row of its pair (or the pair is new); only the buckets holding such rows
-    are rewritten: their merged rows are
-    first written to ``staging_path`` (Spark cannot overwrite files a plan is
-    reading), then swapped in with a dynamic partition overwrite. Merging the
-    same batch again finds nothing to change and writes nothing. The bucket
+    are rewritten, with a dynamic partition overwrite: Spark stages the new
+    partitions and swaps them in at job commit, after every read of the old
+    ones, so a failed merge leaves the table as it was. Merging the same batch
+    again finds nothing to change and writes nothing. The bucket
     count defaults to the cluster's core count and must stay the same for the
     life of the table.
     """
@@ -130,6 +130,5 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
         return existing
     old = existing.where(F.col("bucket").isin(touched))
     merged = current_per_pair(old.drop("bucket").unionByName(changed.drop("bucket")))
-    _write_buckets(merged.withColumn("bucket", _bucket(buckets)), staging_path, buckets)
-    _write_buckets(spark.read.parquet(staging_path), table_path, buckets, dynamic=True)
+    _write_buckets(merged.withColumn("bucket", _bucket(buckets)), table_path, buckets, dynamic=True)
     return spark.read.parquet(table_path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import quality
-from reelrank.session import scratch_folder, store_folder
+from reelrank.session import store_folder
 from reelrank.sources.tables import TableStore, load
 
 # Rows that landed before this instant form the existing table; the rest arrive as a batch.
@@ -52,9 +52,9 @@ def latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     early = ratings.where(F.col("received_at") < cutoff)
     batch = ratings.where(F.col("received_at") >= cutoff)
     table = store_folder(spark, "latest_ratings")
-    quality.upsert_latest(spark, table, early, scratch_folder(spark, "upsert"))
-    quality.upsert_latest(spark, table, batch, scratch_folder(spark, "upsert"))
-    merged = quality.upsert_latest(spark, table, batch, scratch_folder(spark, "upsert"))
+    quality.upsert_latest(spark, table, early)
+    quality.upsert_latest(spark, table, batch)
+    merged = quality.upsert_latest(spark, table, batch)
     return merged.select("user_id", "movie_id", "rating", "ts", "received_at")
 
 

@@ -62,15 +62,14 @@ def test_upsert_result_does_not_depend_on_cutoff(spark, odd_dir, cutoff):
     import datetime as dt
 
     from reelrank.operators import quality
-    from reelrank.session import scratch_folder, store_folder
+    from reelrank.session import store_folder
     from reelrank.sources.tables import load
 
     ratings = load(spark, odd_dir, "ratings")
     at = F.lit(dt.datetime.fromisoformat(cutoff)).cast("timestamp")
     table = store_folder(spark, "upsert-law")
-    quality.upsert_latest(spark, table, ratings.where(F.col("received_at") < at), scratch_folder(spark, "u"))
-    merged = quality.upsert_latest(spark, table, ratings.where(F.col("received_at") >= at),
-                                   scratch_folder(spark, "u"))
+    quality.upsert_latest(spark, table, ratings.where(F.col("received_at") < at))
+    merged = quality.upsert_latest(spark, table, ratings.where(F.col("received_at") >= at))
     assert_same(merged.select("user_id", "movie_id", "rating", "ts", "received_at"), duck(odd_dir),
                 qjobs.LATEST_RATING_UPSERT_SQL)
 
