@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (byte_bpe, chat, licenses, max_score, mixing, nearest,
-                          resampling, simhash)
+                          repeats, resampling, simhash)
 from reelrank.llm.tiles import usable_vectors
 from reelrank.sources.tables import load
 
@@ -83,3 +83,13 @@ def scan_page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"),
         F.regexp_replace("html", r"<[^>]*>", "\n").alias("text"))
     return licenses.scan_licenses(pages, "page_id").withColumnRenamed("id", "page_id")
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that repeat, as digests."""
+    marked = repeats.mark_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.remaining_bytes(marked).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,20 +20,22 @@ def unused_name(df: DataFrame, wanted: str) -> str:
 
 def append_columns(
     df: DataFrame,
-    column: str,
+    column: str | Column,
     fields: list[T.StructField],
     compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]],
 ) -> DataFrame:
     """Add columns that Python computes from one column, batch by batch.
 
-    ``compute`` gets an iterator over the batches of ``column`` and yields the
+    ``compute`` gets an iterator over the batches of ``column`` (a name, or an
+    expression such as a struct of several columns) and yields the
     new columns of each. All other columns pass through untouched; an input
     column that has the name of a new one is replaced.
     """
     new = {f.name.lower() for f in fields}
     source = unused_name(df, "_input")
     passed = [c for c in df.columns if c.lower() not in new]
-    df = df.select(F.col(f"`{column}`").alias(source), *[F.col(f"`{c}`") for c in passed])
+    column = F.col(f"`{column}`") if isinstance(column, str) else column
+    df = df.select(column.alias(source), *[F.col(f"`{c}`") for c in passed])
     schema = T.StructType([f for f in df.schema.fields if f.name != source] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
