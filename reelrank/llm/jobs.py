@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (byte_bpe, chat, licenses, max_score, mixing, nearest,
-                          repeats, resampling, simhash)
+                          repeats, resampling, simhash, toxicity)
 from reelrank.llm.tiles import usable_vectors
 from reelrank.sources.tables import load
 
@@ -93,3 +93,13 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from the labels learned from."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    detector = toxicity.fit_detector(docs, load(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.add_toxicity(docs, detector).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
