@@ -26,8 +26,8 @@ from reelrank.llm.rows import append_columns
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-# Pieces whose ids a worker remembers (about 100 MB); further ones are encoded each time.
-REMEMBERED_PIECES = 500_000
+# Pieces whose ids a worker remembers (about 60 MB); further ones are encoded each time.
+REMEMBERED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
