@@ -1,16 +1,22 @@
-"""Suffix order of many short byte strings, built column by column.
+"""Suffix order of many short strings, built column by column.
 
 All strings are read from their ends at once: each round puts one more symbol
 of every string in front of its last suffix and inserts the new suffixes into
 the Burrows-Wheeler transform (BWT) of the collection. Where they belong
 follows from the transform alone, and so do the lengths of the prefixes that
 neighbours have in common.
+
+Byte strings are read in symbols of eight bytes, once for each of the eight
+ways to align them. That takes an eighth of the rounds, and suffixes are still
+compared from every byte.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+SYMBOL = 8
+
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of ``values[start:end]`` for each pair (ranges are not empty)."""
@@ -32,24 +38,22 @@ class _Order:
         self.shift = strings - self.closed
 
 
-def common_prefixes(strings: list[bytes], most: int) -> list[np.ndarray]:
-    """For each start in each string, the longest prefix its suffix shares with another suffix.
+def common_prefixes(text: np.ndarray, lengths: np.ndarray, most: int) -> np.ndarray:
+    """For each symbol, the longest prefix that the suffix from there shares with another suffix.
 
-    Lengths are cut at ``most`` (254 or less). Strings are UTF-8, whose bytes
-    stay below 255, and not empty.
+    ``text`` has the symbols, numbers from 1, of all strings; none is empty.
+    Shared lengths are cut at ``most`` (254 or less).
     """
-    count = len(strings)
-    lengths = np.array([len(s) for s in strings])
-    text = np.frombuffer(b"".join(strings), np.uint8)
+    count = len(lengths)
     last = np.cumsum(lengths) - 1
 
     # The empty suffixes come first. 0 in the BWT: no symbol yet, or none at all.
-    bwt, shared = np.zeros(count, np.uint8), np.zeros(count, np.uint8)
+    bwt, shared = np.zeros(count, text.dtype), np.zeros(count, np.uint8)
     at = np.arange(count)
     for column in range(lengths.max()):
         open_ = np.flatnonzero(lengths > column)
         own = at[open_]
-        bwt[own] = text[last[open_] - column] + 1
+        bwt[own] = text[last[open_] - column]
         order = _Order(bwt, count)
         place = order.place[own]
 
@@ -69,7 +73,7 @@ def common_prefixes(strings: list[bytes], most: int) -> list[np.ndarray]:
         target = place + order.shift
         old = np.ones(len(bwt) + len(own), bool)
         old[target] = False
-        grown, shared_grown = np.zeros(len(old), np.uint8), np.zeros(len(old) + 1, np.uint8)
+        grown, shared_grown = np.zeros(len(old), text.dtype), np.zeros(len(old) + 1, np.uint8)
         grown[old] = bwt
         shared_grown[:-1][old] = shared
         shared_grown[target + 1] = following
@@ -85,4 +89,26 @@ def common_prefixes(strings: list[bytes], most: int) -> list[np.ndarray]:
         open_ = np.flatnonzero(lengths > column)
         at[open_] = order.place[at[open_]] + order.shift
         result[last[open_] - column] = around[at[open_]]
-    return np.split(result, last[:-1] + 1)
+    return result
+
+
+def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
+    """For each byte of each string, whether ``length`` bytes from there occur elsewhere as well.
+
+    ``length`` is a multiple of eight, and no string is shorter.
+    """
+    sizes = np.array([len(s) for s in strings])
+    data = b"".join(strings)
+    _, symbols = np.unique(np.ndarray((len(data) - SYMBOL + 1,), "<u8", data, strides=(1,)),
+                           return_inverse=True)
+    symbols = (symbols + 1).astype(np.uint16 if len(data) < 2 ** 16 else np.uint32)
+
+    # Each string ends at its last byte, the one before it, and so on.
+    ends = (np.cumsum(sizes)[:, None] - np.arange(SYMBOL)).ravel()
+    counts = ((sizes[:, None] - np.arange(SYMBOL)) // SYMBOL).ravel()
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(ends - SYMBOL * counts, counts) + SYMBOL * within
+    wanted = length // SYMBOL
+    result = np.zeros(len(data), bool)
+    result[at] = common_prefixes(symbols[at], counts, wanted) >= wanted
+    return np.split(result, np.cumsum(sizes)[:-1])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.collection_index import common_prefixes
+from reelrank.llm.collection_index import repeated_starts
 from reelrank.llm.rows import append_columns, unused_name
 from reelrank.sources.tables import materialise
 
@@ -28,7 +28,7 @@ ANCHOR = 24
 # Text handled at a time; stretches are cut there, which changes no result.
 CHUNK_BYTES = 4_000_000
 # Strings that one suffix order is built from, unless one anchor has more.
-STRINGS_AT_A_TIME = 800
+STRINGS_AT_A_TIME = 120
 # Different stretches around one anchor from which on their strings are counted one by one.
 MOST_STRETCHES = 20_000
 
@@ -131,9 +131,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_strings(texts: list[bytes], copies: list[int], length: int = LENGTH) -> list[list]:
     """Per text, the runs ``(first, end)`` of starts whose string occurs again in any text."""
     runs = []
-    for shared, n, data in zip(common_prefixes(texts, length), copies, texts):
+    for shared, n, data in zip(repeated_starts(texts, length), copies, texts):
         hit = np.zeros(len(data) - length + 3, np.int8)
-        hit[1:-1] = True if n > 1 else shared[:len(data) - length + 1] >= length
+        hit[1:-1] = True if n > 1 else shared[:len(data) - length + 1]
         edges = np.flatnonzero(np.diff(hit))
         runs.append(list(zip(edges[::2].tolist(), edges[1::2].tolist())))
     return runs
