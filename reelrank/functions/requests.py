@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 RECORDS_PATH = "$.dataframe_records"
 USER_KEY = "$.userId"
 MOVIE_KEY = "$.movieId"
+END_MARK = "end of body"
 
 
 def parsed(body: str | Column = "body") -> Column:
-    """The body as VARIANT; null when it is not valid JSON."""
+    """The body as VARIANT; null when it is not one valid JSON value.
+
+    The parser ignores text after a value, so the body is parsed as the first
+    of two array elements: with anything else behind it, the second is missing.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    both = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')))
+    elements = F.try_variant_get(both, "$", "array<variant>")
+    whole = (F.size(elements) == 2) & (F.try_variant_get(both, "$[1]", "string") == END_MARK)
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def records(doc: Column) -> Column:

@@ -81,13 +81,18 @@ def mergeable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
 
 
+FILES_PER_BUCKET = 4
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
 
 
 def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool = False) -> None:
-    """Write rows partitioned by ``bucket``, one task (and file) per bucket."""
-    writer = df.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+    """Write rows partitioned by bucket count and bucket, a few tasks (and files) per bucket."""
+    part = F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_BUCKET))
+    writer = df.withColumn("buckets", F.lit(buckets)).repartition("bucket", part) \
+        .write.mode("overwrite").partitionBy("buckets", "bucket")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -102,15 +107,21 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     ``buckets`` numbers). A batch row only matters when it beats the stored
     row of its pair (or the pair is new); only the buckets holding such rows
     are rewritten, with a dynamic partition overwrite: Spark stages the new
-    partitions and swaps them in at job commit, after every read of the old
-    ones, so a failed merge leaves the table as it was. Merging the same batch
-    again finds nothing to change and writes nothing. The bucket
-    count defaults to the cluster's core count and must stay the same for the
-    life of the table.
+    partitions and swaps them in one by one at job commit, after every read of
+    the old ones. A crash during that last step can leave some buckets merged
+    and others not; merging the batch again completes it. Merging a batch twice
+    finds nothing to change and writes nothing.
+
+    ``buckets`` counts for a new table only (by default one per core). It is
+    stored with the table, as the partition column ``buckets``, and every later
+    merge uses the stored number, whatever the cluster's size is by then.
     """
+    exists = path_exists(spark, table_path)
+    if exists:
+        buckets = spark.read.parquet(table_path).select("buckets").first()["buckets"]
     buckets = buckets or spark.sparkContext.defaultParallelism
     incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket(buckets))
-    if not path_exists(spark, table_path):
+    if not exists:
         _write_buckets(incoming, table_path, buckets)
         return spark.read.parquet(table_path)
     existing = spark.read.parquet(table_path)
@@ -129,6 +140,6 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     if not touched:
         return existing
     old = existing.where(F.col("bucket").isin(touched))
-    merged = current_per_pair(old.drop("bucket").unionByName(changed.drop("bucket")))
+    merged = current_per_pair(old.drop("buckets", "bucket").unionByName(changed.drop("bucket")))
     _write_buckets(merged.withColumn("bucket", _bucket(buckets)), table_path, buckets, dynamic=True)
     return spark.read.parquet(table_path)

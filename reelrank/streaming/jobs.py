@@ -24,15 +24,19 @@ from reelrank.operators import requests as rq
 from reelrank.operators.scoring import Factors
 from reelrank.sources.tables import RATINGS_SCHEMA, REQUESTS_SCHEMA
 
-FILES_PER_TRIGGER = 2
 LATENESS = "7 days"
 
 
-def landing_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = FILES_PER_TRIGGER
-                   ) -> DataFrame:
-    """Files landing in ``landing`` as a stream, read with a fixed schema, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def landing_stream(spark: SparkSession, landing: str, schema,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing in ``landing`` as a stream, read with a fixed schema, oldest first.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -47,9 +51,10 @@ def _append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table))
 
 
-def ingest_ratings(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+def ingest_ratings(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                   files_per_trigger: int | None = None) -> StreamingQuery:
     """Append landed ratings to the raw table with ``rated_at`` in place of epoch ``ts``."""
-    rows = landing_stream(spark, landing, RATINGS_SCHEMA)
+    rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
     out = rows.select("user_id", "movie_id", "rating", "received_at", rated_at("ts").alias("rated_at"))
     return _append(out, table, checkpoint)
 
@@ -63,14 +68,15 @@ def movie_counts(rows: DataFrame) -> DataFrame:
         F.avg(F.when(valid, F.col("rating"))).alias("avg_rating"))
 
 
-def running_movie_counts(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+def running_movie_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-movie counts and means as ratings land; the table always holds the latest totals.
 
     Complete mode emits the whole (one row per movie) result after each
     micro-batch and it replaces the table, so replaying a batch after a
     failure rewrites the same totals.
     """
-    rows = landing_stream(spark, landing, RATINGS_SCHEMA)
+    rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -82,10 +88,10 @@ def running_movie_counts(spark: SparkSession, landing: str, table: str, checkpoi
 def daily_counts(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Ratings per event day, a day closing once event time passes it by ``lateness``.
 
-    Event time is ``ts``; rows without one cannot be placed and are left out.
+    Event time is ``ts``; rows without one (null or 0) cannot be placed and are left out.
     Rows arriving after their day closed are dropped by the watermark.
     """
-    timed = rows.where(F.col("ts").isNotNull()).withColumn("event_time", rated_at("ts"))
+    timed = rows.where(F.col("ts") != 0).withColumn("event_time", rated_at("ts"))
     return (timed.withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_ratings"),
@@ -95,14 +101,15 @@ def daily_counts(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def daily_counts_watermarked(spark: SparkSession, landing: str, table: str, checkpoint: str,
                              lateness: str = LATENESS,
-                             files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
+                             files_per_trigger: int | None = None) -> StreamingQuery:
     """Append one row per closed event day to ``table``."""
     rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
     return _append(daily_counts(rows, lateness), table, checkpoint)
 
 
 def score_request_stream(spark: SparkSession, landing: str, model: Factors, table: str,
-                         invalid_table: str, checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
+                         invalid_table: str, checkpoint: str, files_per_trigger: int | None = None
+                         ) -> tuple[StreamingQuery, StreamingQuery]:
     """Score landed requests, one output row per record; invalid requests go to a side table.
 
     The model is fixed when the stream starts: its vectors are static
@@ -112,7 +119,7 @@ def score_request_stream(spark: SparkSession, landing: str, model: Factors, tabl
     (``load_factors(..., written=True)``). Every landed row counts, retries
     included. Returns the scoring and the quarantine queries.
     """
-    requests = landing_stream(spark, landing, REQUESTS_SCHEMA)
+    requests = landing_stream(spark, landing, REQUESTS_SCHEMA, files_per_trigger)
     checked = rq.validate(requests)
     records = rq.explode_records(checked, keep=("request_id", "received_at"))
     scored = rq.score_records(records, model).select(

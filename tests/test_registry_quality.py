@@ -5,8 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import quality
 from reelrank.plans import quality as qjobs
 from reelrank.plans import registry as rjobs
+from reelrank.session import store_folder
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -61,8 +63,6 @@ def test_promotion_appends_alias_rows_above_every_seq(spark, sf01):
 def test_upsert_result_does_not_depend_on_cutoff(spark, odd_dir, cutoff):
     import datetime as dt
 
-    from reelrank.operators import quality
-    from reelrank.session import store_folder
     from reelrank.sources.tables import load
 
     ratings = load(spark, odd_dir, "ratings")
@@ -106,3 +106,17 @@ def test_rewriting_a_version_does_not_duplicate_vectors(spark, sf01):
     registry.write_vectors(vectors.withColumn("version", F.lit(13)))
     assert registry.vectors("movie_als", 12).count() == vectors.count()
     assert registry.vectors("movie_als", 13).count() == vectors.count()
+
+
+def test_upsert_keeps_the_bucket_count_of_the_table(spark):
+    """Merges under other core counts find the stored rows and lose no update."""
+    rows = spark.range(200).selectExpr("id user_id", "id % 7 movie_id", "1.0D rating", "100L ts",
+                                       "timestamp '2024-01-01' received_at")
+    table = store_folder(spark, "upsert-buckets")
+    quality.upsert_latest(spark, table, rows, buckets=4)
+    for step, users in enumerate(([1, 2], [2, 3, 199])):
+        batch = rows.where(F.col("user_id").isin(users)).withColumn("ts", F.lit(200 + step).cast("long"))
+        merged = quality.upsert_latest(spark, table, batch, buckets=8)
+    assert merged.count() == 200
+    found = {r.user_id: r.ts for r in merged.where("ts > 100").collect()}
+    assert found == {1: 200, 2: 201, 3: 201, 199: 201}

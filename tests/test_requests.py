@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.functions.requests import parsed
 from reelrank.operators import requests as rq
 from reelrank.operators.scoring import Factors
 from reelrank.plans import requests as jobs
@@ -47,3 +48,13 @@ def test_alignment_and_reasons(spark):
     assert got[4][:2] == (False, "bad_record")
     assert got[5][:2] == (False, "bad_record")
     assert got[6] == (True, None, [])
+
+
+def test_text_after_the_json_makes_a_body_unparsable(spark):
+    """The bodies are made up for the test."""
+    good = '{"dataframe_records": []}'
+    bodies = {good: True, f" {good}\n": True, "[1, 2]": True, "null": True, f"{good} trailing": False,
+              good + good: False, f"{good}, 1": False, f"{good}]": False, good[:-1]: False, "": False}
+    found = spark.createDataFrame([(b,) for b in bodies], "body string") \
+        .select("body", parsed("body").isNotNull().alias("valid")).collect()
+    assert {r.body: r.valid for r in found} == bodies
