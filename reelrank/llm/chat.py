@@ -33,7 +33,7 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     (``start`` from 0, ``end`` exclusive) that the speaker says, end marker
     included. Every role but ``system`` is a participant. Turns stand in order,
     turns with one number by role and text, and those without a number come
-    last. A null role is a user without a name and no participant; a null text
+    last, in a part of their own. A null role is a user without a name and no participant; a null text
     is an empty turn; a row that repeats another is said once. Rows without a
     conversation id form one conversation. Parts of a conversation join up to
     the whole. Other columns are left out.
@@ -42,8 +42,9 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         F.col(f"`{conversation}`").alias("conv_id"), F.col(f"`{turn}`").cast("long").alias("turn"),
         F.col(f"`{role}`").alias("role"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     speakers = materialise(
-        said.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker"))
-        .distinct(), "chat-speakers")
+        said.filter(F.col("role") != SYSTEM)
+        .select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct(),
+        "chat-speakers")
     last = F.lit(2 ** 62)
     parts = said.groupBy("conv_id", F.floor(F.coalesce("turn", last) / turns_per_part).alias("part")) \
         .agg(F.sort_array(F.collect_set(F.struct(
