@@ -61,6 +61,21 @@ def run_leaderboard(runs: DataFrame) -> DataFrame:
         (F.col("rmse") == F.col("_min")).alias("is_best"))
 
 
+def with_latest_descriptions(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Versions with the latest text of every changed description; others keep their own.
+
+    ``changes(model, version, description, set_at)`` is the log of changes; rows
+    without a version describe the model.
+    """
+    latest = changes.groupBy("model", "version").agg(F.max_by("description", "set_at").alias("text"))
+    of_version = latest.where("version IS NOT NULL").withColumnRenamed("text", "_version_text")
+    of_model = latest.where("version IS NULL").select("model", F.col("text").alias("_model_text"))
+    return (versions.join(of_version, ["model", "version"], "left").join(of_model, "model", "left")
+            .withColumns({"description": F.coalesce("_version_text", "description"),
+                          "model_description": F.coalesce("_model_text", "model_description")})
+            .select(*versions.columns))
+
+
 def grid_run_name(rank, reg) -> str:
     return f"als_rank{rank}_reg{reg}"
 

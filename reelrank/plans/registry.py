@@ -65,6 +65,19 @@ class Registry:
     def append_aliases(self, rows: DataFrame) -> None:
         self.store.append("model_aliases", conform(rows, MODEL_ALIASES_SCHEMA))
 
+    def describe(self, model: str, text: str, version: int | None = None) -> None:
+        """Change the description of a model or, with ``version``, of one of its versions."""
+        self.store.append("version_descriptions", self.spark.createDataFrame(
+            [(model, version, text)], "model string, version int, description string"
+        ).withColumn("set_at", F.current_timestamp()))
+
+    def catalog(self) -> DataFrame:
+        """Every version as in ``version_catalog``, with descriptions as last changed."""
+        versions = self.table("model_versions")
+        if self.store.exists("version_descriptions"):
+            versions = reg.with_latest_descriptions(versions, self.store.read("version_descriptions"))
+        return reg.version_catalog(versions, self.table("model_aliases"))
+
     def write_vectors(self, vectors: DataFrame) -> None:
         """Write one version's vectors into its own (model, version) partition.
 
@@ -142,7 +155,11 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point every model's Production alias at its latest version; report what moved."""
-    registry = Registry.from_tables(spark, data_dir)
+    return promote(Registry.from_tables(spark, data_dir))
+
+
+def promote(registry: Registry) -> DataFrame:
+    """Move every model's Production alias to its latest version and describe that version so."""
     versions = registry.table("model_versions")
     promotions = reg.promotion_rows(versions, registry.table("model_aliases"))
     # Written once, so the alias rows and the report agree on seq and time.

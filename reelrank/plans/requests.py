@@ -22,7 +22,8 @@ def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request: records, cold users, cold movies and scored records."""
-    return rq.request_coverage(load(spark, data_dir, "requests"), production(spark, data_dir))
+    return rq.request_coverage(load(spark, data_dir, "requests"),
+                               production(spark, data_dir, written=True))
 
 
 def score_requests(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def score_requests(spark: SparkSession, data_dir: str, store: TableStore | None
     """
     store = store or TableStore(spark, store_folder(spark, "responses"))
     answers = store.overwrite("answers", rq.answer_requests(load(spark, data_dir, "requests"),
-                                                           production(spark, data_dir)))
+                                                           production(spark, data_dir, written=True)))
     store.overwrite("invalid_requests", answers.where("NOT valid").select(
         "request_id", "received_at", "reason"))
     store.overwrite("responses", rq.response_json(answers))

@@ -28,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A request that repeats a key it does not need is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -115,18 +115,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
+def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by=None,
                 format: str = "parquet") -> None:
-    """Write a DataFrame as a table folder (Parquet by default); ``overwrite`` replaces, never appends."""
+    """Write a DataFrame as a table (Parquet by default); ``overwrite`` replaces, never appends.
+
+    ``target`` is a folder or, when it has no slash, the name of a catalog table.
+    """
     writer = df.write.mode(mode).format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if "/" in target:
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Scan a table folder (Parquet by default)."""
-    return spark.read.format(format).load(path)
+def read_table(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
+    """Scan a table folder (Parquet by default) or, without a slash, a named catalog table."""
+    return spark.read.format(format).load(source) if "/" in source else spark.table(source)
 
 
 def materialise(df: DataFrame, prefix: str) -> DataFrame:

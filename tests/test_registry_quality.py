@@ -120,3 +120,19 @@ def test_upsert_keeps_the_bucket_count_of_the_table(spark):
     assert merged.count() == 200
     found = {r.user_id: r.ts for r in merged.where("ts > 100").collect()}
     assert found == {1: 200, 2: 201, 3: 201, 199: 201}
+
+
+def test_descriptions_read_back_as_last_changed(spark, sf01):
+    registry = rjobs.Registry.from_tables(spark, sf01)
+    moved = {r.model: r.latest_version for r in rjobs.promote(registry).collect()}
+    registry.describe("movie_als", "Ratings model of the shop")
+    before = {(r.model, r.version): r for r in rjobs.version_catalog(spark, sf01).collect()}
+    for row in registry.catalog().collect():
+        old = before[row.model, row.version]
+        if row.version == moved[row.model]:
+            assert row.description.startswith("Promoted to Production at ")
+            assert "Production" in row.aliases
+        else:
+            assert row.description == old.description
+        assert row.model_description == ("Ratings model of the shop" if row.model == "movie_als"
+                                         else old.model_description)

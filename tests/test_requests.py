@@ -58,3 +58,10 @@ def test_text_after_the_json_makes_a_body_unparsable(spark):
     found = spark.createDataFrame([(b,) for b in bodies], "body string") \
         .select("body", parsed("body").isNotNull().alias("valid")).collect()
     assert {r.body: r.valid for r in found} == bodies
+
+
+def test_a_repeated_extra_key_is_ignored(spark):
+    """The body is made up for the test."""
+    body = '{"dataframe_records": [{"userId": 1, "movieId": 10, "note": "a", "note": "b"}]}'
+    requests = spark.createDataFrame([(1, None, body)], "request_id bigint, received_at timestamp, body string")
+    assert [tuple(r) for r in rq.parse_requests(requests).collect()] == [(1, 0, 1, 10)]

@@ -150,6 +150,16 @@ def test_blocked_top_n_equals_brute_force_across_many_tiles(spark, precision, ch
     assert got_rows == sorted(want)
 
 
+def test_top_n_scores_vectors_of_every_length(spark):
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 1.0, 1.0]), (3, [])],
+                                  "user_id bigint, features array<float>")
+    items = spark.createDataFrame([(10, [1.0, 1.0]), (11, [2.0, 2.0]), (12, [1.0, 0.0, 4.0])],
+                                  "movie_id bigint, features array<float>")
+    seen = spark.createDataFrame([(1, 12), (2, 10)], "user_id bigint, movie_id bigint")
+    got = recommend.recommend_top_n(Factors(users, items), items.select("movie_id"), seen).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 11, 6.0), (1, 2, 10, 3.0), (2, 1, 12, 5.0)]
+
+
 def test_approx_counts_and_quantiles_within_bounds(spark, sf01):
     from reelrank.plans import preparation
     prepared = preparation.prepared_ratings(spark, sf01)

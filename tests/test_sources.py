@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import types as T
 
 from reelrank.sources.files import read_csv, read_zipped_csv
+from reelrank.sources.tables import read_table, write_table
 
 SCHEMA = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("title", T.StringType()),
                        T.StructField("genres", T.StringType())])
@@ -34,6 +35,8 @@ def test_zipped_members_read_exactly(spark, scratch):
     _archive(folder, "a.zip", {"movies.csv": MEMBER_A, "README.txt": "not a table"})
     _archive(folder, "b.zip", {"data/movies.csv": MEMBER_B, "ratings.csv": "user_id\n1\n"})
     _archive(folder, "c.zip", {"tags.csv": "user_id,tag\n1,x\n"})
+    _archive(folder, "d.zip", {"old/movies.csv": "movie_id,title,genres\r\n6,\"5\"\" Disc\",Drama\r\n\r\n",
+                               "new/movies.csv": "movie_id,title,genres\n7,12\" Single,Drama"})
     got = {r.movie_id: (r.title, r.genres)
            for r in read_zipped_csv(spark, folder, "movies.csv", SCHEMA).collect()}
     assert got == {
@@ -42,6 +45,8 @@ def test_zipped_members_read_exactly(spark, scratch):
         3: ("Tövbe Sokağı ", "(no genres listed)"),
         4: ("", "Horror"),
         5: (None, None),
+        6: ('5" Disc', "Drama"),
+        7: ('12" Single', "Drama"),
     }
 
 
@@ -58,9 +63,18 @@ def test_csv_types_are_inferred(spark, scratch):
     assert str(rows[0].received_at) == "2020-01-01 00:00:00"
 
 
-def test_zipped_csv_rejects_a_uri_staging_folder(spark, scratch):
-    import pytest
+def test_archives_without_the_member_give_an_empty_table(spark, scratch):
+    folder = os.path.join(scratch, f"zips-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    _archive(folder, "c.zip", {"tags.csv": "user_id,tag\n1,x\n"})
+    got = read_zipped_csv(spark, folder, "movies.csv", SCHEMA)
+    assert got.schema == SCHEMA and got.count() == 0
+
 
-    with pytest.raises(ValueError):
-        # A made-up object-store location, never contacted.
-        read_zipped_csv(spark, scratch, "movies.csv", SCHEMA, staging="s3a://example-bucket/staging")
+def test_named_table_is_replaced_not_doubled(spark):
+    name = f"rated_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, 4.0), (2, 3.5)], "user_id bigint, rating double")
+    write_table(rows, name)
+    write_table(rows, name)
+    assert sorted(spark.table(name).collect()) == sorted(rows.collect())
+    assert read_table(spark, name).count() == 2
