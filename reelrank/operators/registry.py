@@ -76,6 +76,21 @@ def with_latest_descriptions(versions: DataFrame, changes: DataFrame) -> DataFra
             .select(*versions.columns))
 
 
+def with_latest_tags(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Versions with the latest value of every changed tag; other tags stay.
+
+    ``changes(model, version, key, value, set_at)`` is the log of changes.
+    """
+    latest = (changes.groupBy("model", "version", "key").agg(F.max_by("value", "set_at").alias("value"))
+              .groupBy("model", "version")
+              .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_new")))
+    kept = F.map_filter("tags", lambda key, _: ~F.map_contains_key("_new", key))
+    tags = F.when(F.col("_new").isNull(), F.col("tags")).when(F.col("tags").isNull(), F.col("_new")) \
+        .otherwise(F.map_concat(kept, "_new"))
+    return (versions.join(latest, ["model", "version"], "left").withColumn("tags", tags)
+            .select(*versions.columns))
+
+
 def grid_run_name(rank, reg) -> str:
     return f"als_rank{rank}_reg{reg}"
 

@@ -8,8 +8,12 @@ one task merges them); positions are numbered only on those ten rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelrank.functions.ratings import is_usable_rating
 from reelrank.operators.prepare import PREPARED_RATINGS_CTE, active_id_sets
@@ -92,6 +96,43 @@ def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFram
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+@F.pandas_udf(StringType())
+def normalised_tag(tag: pd.Series) -> pd.Series:
+    """The tag without outer white space of any kind, in full Unicode case folding."""
+    return tag.str.strip().str.casefold()
+
+
+def tag_counts(tags: DataFrame) -> DataFrame:
+    """Rows and distinct users per movie and normalised tag; null and blank tags are dropped.
+
+    Spark has no full case folding, so a pandas function does it, once per
+    distinct spelling of a user on a movie.
+    """
+    spellings = tags.where("tag IS NOT NULL").groupBy("movie_id", "user_id", "tag").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_user = (spellings.withColumn("tag", normalised_tag("tag")).where("tag <> ''")
+                .groupBy("movie_id", "tag", "user_id").agg(F.sum("n").alias("n")))
+    return per_user.groupBy("movie_id", "tag").agg(
+        F.sum("n").alias("n_tags"), F.count("user_id").alias("n_users"))
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: type, rows of the table, and rows where it is null.
+
+    Each table is read once.
+    """
+    profiles = []
+    for name, table in tables.items():
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), *[
+            F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(table.columns)])
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                                  F.lit(kind).alias("data_type"), F.col("rows").alias("n_rows"),
+                                  F.col(f"nulls_{i}").alias("n_nulls"))
+                         for i, (c, kind) in enumerate(table.dtypes)])
+        profiles.append(counts.select(F.inline(rows)))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name``, ``row_count`` (all rows)."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))

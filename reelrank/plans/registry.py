@@ -7,7 +7,8 @@ session warehouse. ``Registry.from_tables`` starts a registry from the given
 tables so that a run appends to its own copy and never to its inputs.
 
 Registry tables are append-only logs: a description change is a row of
-``version_descriptions`` (latest ``set_at`` wins) rather than an in-place edit.
+``version_descriptions`` (latest ``set_at`` wins) and a tag change one of
+``version_tags``, rather than an in-place edit.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ PUBLISH_MODEL_DESCRIPTION = (
 PUBLISH_DESCRIPTION = "Published from the latest training run"
 PUBLISH_TAGS = {"algorithm": "ALS", "stage": "production"}
 
+# What describes the latest version of the recommender in the registry.
+LATEST_MODEL_DESCRIPTION = "ALS collaborative filtering"
+LATEST_DESCRIPTION = "Best model of the grid search"
+LATEST_TAGS = {"dataset": "silver_ratings", "algorithm": "ALS"}
+
 REGISTRY_TABLES = {"runs": RUNS_SCHEMA, "model_versions": MODEL_VERSIONS_SCHEMA,
                    "model_aliases": MODEL_ALIASES_SCHEMA}
 
@@ -71,12 +77,25 @@ class Registry:
             [(model, version, text)], "model string, version int, description string"
         ).withColumn("set_at", F.current_timestamp()))
 
-    def catalog(self) -> DataFrame:
-        """Every version as in ``version_catalog``, with descriptions as last changed."""
+    def tag(self, model: str, version: int, tags: dict[str, str]) -> None:
+        """Set tags of a version; its other tags stay."""
+        self.store.append("version_tags", self.spark.createDataFrame(
+            [(model, version, key, value) for key, value in tags.items()],
+            "model string, version int, key string, value string"
+        ).withColumn("set_at", F.current_timestamp()))
+
+    def versions(self) -> DataFrame:
+        """The registered versions, with descriptions and tags as last changed."""
         versions = self.table("model_versions")
         if self.store.exists("version_descriptions"):
             versions = reg.with_latest_descriptions(versions, self.store.read("version_descriptions"))
-        return reg.version_catalog(versions, self.table("model_aliases"))
+        if self.store.exists("version_tags"):
+            versions = reg.with_latest_tags(versions, self.store.read("version_tags"))
+        return versions
+
+    def catalog(self) -> DataFrame:
+        """Every version as in ``version_catalog``, with descriptions and tags as last changed."""
+        return reg.version_catalog(self.versions(), self.table("model_aliases"))
 
     def write_vectors(self, vectors: DataFrame) -> None:
         """Write one version's vectors into its own (model, version) partition.
@@ -96,11 +115,11 @@ class Registry:
 
 def publish(registry: Registry, vectors: DataFrame, model: str, run_id: str,
             signature: str | None, model_description: str | None, description: str | None,
-            tags: dict[str, str], alias: str = PRODUCTION) -> int:
+            tags: dict[str, str], alias: str | None = PRODUCTION) -> int:
     """Store vectors as the next version of ``model``, register it and move ``alias`` to it.
 
     Order matters for readers: vectors first, then the version row, then the
-    alias row. Returns the new version number.
+    alias row (none when ``alias`` is None). Returns the new version number.
     """
     version = reg.next_version(registry.table("model_versions"), model)
     registry.write_vectors(vectors.select(F.lit(model).alias("model"),
@@ -108,6 +127,8 @@ def publish(registry: Registry, vectors: DataFrame, model: str, run_id: str,
                                           "side", "id", "features"))
     registry.append_version(reg.version_row(registry.spark, model, version, run_id, signature,
                                             model_description, description, tags))
+    if alias is None:
+        return version
     aliases = registry.table("model_aliases")
     top = aliases.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("s")).first()["s"]
     registry.append_aliases(registry.spark.createDataFrame(
@@ -172,6 +193,25 @@ def promote(registry: Registry) -> DataFrame:
     return staged.select("model", "alias", "latest_version", "previous_version")
 
 
+def describe_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the recommender and its latest version, and read the registry back."""
+    return describe_latest(Registry.from_tables(spark, data_dir))
+
+
+def describe_latest(registry: Registry, model: str = MODEL_NAME) -> DataFrame:
+    """Set the model's description, and the description and tags of its latest version.
+
+    The changes are stored, so every later reader of the registry sees them.
+    """
+    latest = reg.next_version(registry.table("model_versions"), model) - 1
+    if latest:
+        registry.describe(model, LATEST_MODEL_DESCRIPTION)
+        registry.describe(model, LATEST_DESCRIPTION, latest)
+        registry.tag(model, latest, LATEST_TAGS)
+    return registry.versions().select("model", "version", "run_id", "model_description",
+                                      "description", "tags")
+
+
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish version 11's vectors as the next ``movie_als`` version and read them back."""
     registry = Registry.from_tables(spark, data_dir)
@@ -245,6 +285,18 @@ prev AS (SELECT model, arg_max(version, seq) AS previous_version FROM model_alia
 SELECT l.model, 'Production' AS alias, l.latest_version, p.previous_version
 FROM latest l LEFT JOIN prev p USING (model)"""
 
+DESCRIBE_LATEST_VERSION_SQL = """
+WITH latest AS (SELECT max(version) AS version FROM model_versions WHERE model = 'movie_als')
+SELECT model, version, run_id,
+       CASE WHEN model = 'movie_als' THEN 'ALS collaborative filtering' ELSE model_description END
+         AS model_description,
+       CASE WHEN model = 'movie_als' AND version = (SELECT version FROM latest)
+            THEN 'Best model of the grid search' ELSE description END AS description,
+       CASE WHEN model = 'movie_als' AND version = (SELECT version FROM latest)
+            THEN map_concat(tags, MAP {'dataset': 'silver_ratings', 'algorithm': 'ALS'})
+            ELSE tags END AS tags
+FROM model_versions"""
+
 PUBLISH_MODEL_SQL = """
 SELECT DISTINCT model,
        (SELECT max(version) + 1 FROM model_versions WHERE model = 'movie_als') AS version,

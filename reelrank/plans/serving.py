@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import prepare, recommend, scoring
+from reelrank.operators import evaluation, prepare, recommend, scoring
 from reelrank.operators.scoring import MODEL_NAME, PRODUCTION
 from reelrank.plans.preparation import prepared_ratings
-from reelrank.sources.tables import load, materialise
+from reelrank.session import store_folder
+from reelrank.sources.tables import TableStore, load, materialise
 
 # The serving smoke check: five fixed (user, movie) pairs scored after every promotion.
 SMOKE_PAIRS = [(1, 1), (1, 50), (2, 296), (2, 318), (3, 260)]
@@ -182,8 +183,27 @@ def dashboard_top10_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "position", "movie_id", "short_title", "prediction")
 
 
+def ranking_quality(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """How well the Production model's top 10 find the held-out movies that users liked.
+
+    Stores the rows per user as ``ranking_quality`` and their means, the figures
+    to compare models by, as ``mean_ranking_quality``.
+    """
+    store = store or TableStore(spark, store_folder(spark, "evaluation"))
+    split = materialise(prepare.split_ratings(prepared_ratings(spark, data_dir)), "split")
+    model = production(spark, data_dir)
+    relevant = materialise(evaluation.liked_movies(split.where(~F.col("is_train")))
+                           .join(model.users, "user_id", "left_semi"), "liked")
+    lists = recommend.recommend_top_n(model, load(spark, data_dir, "movies"),
+                                      prepare.seen_items(split.where("is_train")),
+                                      users=relevant, precision="double")
+    per_user = store.overwrite("ranking_quality", evaluation.ranking_quality(lists, relevant))
+    store.overwrite("mean_ranking_quality", evaluation.mean_quality(per_user))
+    return per_user
+
+
 # Expected results as DuckDB SQL over views named like the tables, used by the tests.
-_MODEL_CTE = """
+MODEL_CTE = """
 prod AS (SELECT arg_max(version, seq) AS version FROM model_aliases
          WHERE model = 'movie_als' AND alias = 'Production'),
 uf AS (SELECT DISTINCT id AS user_id, features AS uvec FROM factors
@@ -196,12 +216,12 @@ _DOT = "CAST(list_dot_product(CAST(uvec AS DOUBLE[]), CAST(ivec AS DOUBLE[])) AS
 _TEST_ROWS = f"""test AS (SELECT user_id, movie_id, rating FROM prepared
   WHERE {prepare.SPLIT_BUCKET_SQL} >= 80 AND rating IS NOT NULL AND NOT isnan(rating))"""
 
-SCORE_PAIRS_SQL = f"""WITH {_MODEL_CTE},
+SCORE_PAIRS_SQL = f"""WITH {MODEL_CTE},
 pairs AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL)
 SELECT p.user_id, p.movie_id, {_DOT} AS prediction
 FROM pairs p JOIN uf USING (user_id) JOIN itf USING (movie_id)"""
 
-RMSE_HOLDOUT_SQL = f"""WITH {prepare.PREPARED_RATINGS_CTE}, {_MODEL_CTE}, {_TEST_ROWS},
+RMSE_HOLDOUT_SQL = f"""WITH {prepare.PREPARED_RATINGS_CTE}, {MODEL_CTE}, {_TEST_ROWS},
 scored AS (SELECT rating, {_DOT} AS prediction FROM test JOIN uf USING (user_id) JOIN itf USING (movie_id))
 SELECT count(*) AS n_scored, sqrt(avg(power(rating - CAST(prediction AS DOUBLE), 2))) AS rmse
 FROM scored WHERE NOT isnan(prediction)"""
@@ -228,7 +248,7 @@ agg AS (SELECT model, version, count(*) AS n_scored,
 SELECT v.model, v.version, coalesce(a.n_scored, 0) AS n_scored, a.rmse
 FROM versions v LEFT JOIN agg a ON v.model = a.model AND v.version = a.version"""
 
-SMOKE_SCORE_PAIRS_SQL = f"""WITH {_MODEL_CTE},
+SMOKE_SCORE_PAIRS_SQL = f"""WITH {MODEL_CTE},
 pairs AS (SELECT * FROM (VALUES (1, 1), (1, 50), (2, 296), (2, 318), (3, 260)) t(user_id, movie_id)),
 scored AS (SELECT CAST(p.user_id AS BIGINT) AS user_id, CAST(p.movie_id AS BIGINT) AS movie_id,
                   {_DOT} AS prediction
@@ -251,7 +271,7 @@ LEFT JOIN f pi ON pi.version = 10 AND pi.side = 'item' AND pi.id = p.movie_id
 LEFT JOIN f su ON su.version = (SELECT version FROM stg) AND su.side = 'user' AND su.id = p.user_id
 LEFT JOIN f si ON si.version = (SELECT version FROM stg) AND si.side = 'item' AND si.id = p.movie_id"""
 
-_UNSEEN_SCORES = f"""{prepare.PREPARED_RATINGS_CTE}, {_MODEL_CTE},
+_UNSEEN_SCORES = f"""{prepare.PREPARED_RATINGS_CTE}, {MODEL_CTE},
 seen AS (SELECT DISTINCT user_id, movie_id FROM prepared),
 cand AS (SELECT DISTINCT m.movie_id, itf.ivec FROM movies m JOIN itf USING (movie_id)),
 scores AS (
@@ -261,6 +281,26 @@ scores AS (
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, movie_id) AS INTEGER) AS position
            FROM scores WHERE NOT isnan(prediction))"""
 
+RANKING_QUALITY_SQL = f"""WITH {prepare.PREPARED_RATINGS_CTE}, {MODEL_CTE},
+sides AS (SELECT user_id, movie_id, rating, {prepare.SPLIT_BUCKET_SQL} < 80 AS is_train FROM prepared),
+relevant AS (SELECT DISTINCT user_id, movie_id FROM sides SEMI JOIN uf USING (user_id)
+             WHERE NOT is_train AND rating >= 4.0 AND NOT isnan(rating)),
+scores AS (SELECT u.user_id, m.movie_id,
+                  round(list_dot_product(CAST(uvec AS DOUBLE[]), CAST(ivec AS DOUBLE[])), 12) AS score
+           FROM (SELECT * FROM uf SEMI JOIN relevant USING (user_id)) u
+           CROSS JOIN (SELECT * FROM itf SEMI JOIN movies USING (movie_id)) m
+           ANTI JOIN (SELECT * FROM sides WHERE is_train) t
+             ON t.user_id = u.user_id AND t.movie_id = m.movie_id),
+top AS (SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS k
+        FROM scores WHERE NOT isnan(score)),
+per_user AS (SELECT r.user_id, count(*) AS n_relevant, count(k) AS n_hits,
+                    coalesce(sum(1 / log2(k + 1)), 0) AS gain
+             FROM relevant r LEFT JOIN (SELECT * FROM top WHERE k <= 10) t
+               ON t.user_id = r.user_id AND t.movie_id = r.movie_id GROUP BY r.user_id)
+SELECT user_id, n_relevant, n_hits, n_hits / n_relevant AS recall,
+       gain / list_sum(list_transform(range(1, least(10, n_relevant) + 1), lambda i: 1 / log2(i + 1))) AS ndcg
+FROM per_user"""
+
 RECOMMEND_UNSEEN_SQL = f"""WITH {_UNSEEN_SCORES}
 SELECT r.user_id, r.position, r.movie_id, m.title, r.prediction
 FROM ranked r LEFT JOIN movies m USING (movie_id) WHERE r.position <= 10"""
@@ -272,7 +312,7 @@ RECOMMEND_FOR_USER_SQL = f"""WITH {_UNSEEN_SCORES}
 SELECT r.position, r.movie_id, m.title, r.prediction
 FROM ranked r LEFT JOIN movies m USING (movie_id) WHERE r.user_id = 1 AND r.position <= 10"""
 
-_CAPPED = f"""{prepare.PREPARED_RATINGS_CTE}, {_MODEL_CTE},
+_CAPPED = f"""{prepare.PREPARED_RATINGS_CTE}, {MODEL_CTE},
 seen AS (SELECT DISTINCT user_id, movie_id FROM prepared),
 users AS (SELECT DISTINCT user_id FROM prepared),
 first_unseen AS (

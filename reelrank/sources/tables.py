@@ -130,6 +130,21 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
         writer.saveAsTable(target)
 
 
+def replace_named_table(df: DataFrame, name: str) -> None:
+    """Store ``df`` in a new folder under the warehouse and let the catalog name point to it.
+
+    The name moves only once the data is complete. Queries that still read the
+    former folder go on undisturbed.
+    """
+    from reelrank.session import store_folder
+
+    spark = df.sparkSession
+    path = store_folder(spark, name)
+    write_table(df, path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, source="parquet")
+
+
 def read_table(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
     """Scan a table folder (Parquet by default) or, without a slash, a named catalog table."""
     return spark.read.format(format).load(source) if "/" in source else spark.table(source)
