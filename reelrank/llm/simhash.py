@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.rows import append_columns
+from reelrank.llm.rows import append_columns, unused_name
 from reelrank.sources.tables import materialise
 
 SHINGLE_SEED = 42
@@ -216,11 +216,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                        shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id, all columns.
+    """Keep exactly one row of each group of near duplicates, all columns.
 
-    Rows that repeat an id go or stay together; rows without an id stay.
+    It is the row with the smallest id, then the smallest hash of its text; rows
+    without an id come last. Of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, id_column, text, shingle_words, max_bits)
-    dropped = materialise(groups.filter(F.col("doc_id") != F.col("component_id"))
-                          .select(F.col("doc_id").alias(id_column)).distinct(), "simhash-dropped")
-    return docs.join(dropped, id_column, "left_anti")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    key, own_id = unused_name(docs, "_key"), F.col(f"`{id_column}`")
+    # Never null, and equal only for rows with the same id and text, which share a group.
+    keyed = docs.withColumn(key, F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"),
+                                          F.xxhash64(f"`{text}`").alias("hash")))
+    groups = near_duplicate_groups(keyed, key, text, shingle_words, max_bits)
+    # Keys to drop, and those to keep that several rows have.
+    listed = materialise(
+        groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("best")).count()
+        .filter("not best or count > 1").select(F.col("doc_id").alias(key), "best"),
+        "simhash-listed")
+    single = keyed.join(listed, key, "left_anti").select(*columns)
+    row = F.struct(*columns)
+    repeated = keyed.join(listed.filter("best"), key, "left_semi").groupBy(key) \
+        .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return single.union(repeated.select("row.*"))

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelrank.llm import (byte_bpe, chat, licenses, max_score, mixing, nearest, repeats, resampling,
                           simhash, toxicity)
 from reelrank.llm.jobs import rank_file
@@ -90,6 +91,22 @@ def test_simhash_odd_texts(spark, odd_texts):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_rows_delivered_twice_outlive_the_cut_of_repeats(spark):
+    """The texts are random words made up for the test."""
+    draw = random.Random(4)
+    first, second, third, fourth = (
+        " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(4))
+    docs = spark.createDataFrame(
+        [(1, first, "a"), (1, first, "a"), (1, first, "b"),  # one document, delivered three times
+         (2, first, "a"), (2, second, "a"),  # one id with a copy and a text of its own
+         (None, third, "a"), (None, third, "a"), (None, first, "a"), (None, fourth, "a")],
+        "doc_id long, text string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    left = corpus_pipeline.cut_repeats(spark, kept, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted(
+        [(1, first), (2, second), (0, third), (0, fourth)])
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = documents(spark, ["word"] * 4000, "big").union(documents(spark, ["word"] * 500, "small"))
     mix = mixing.mix_sources(docs, weights={"big": 1, "small": 1})
