@@ -80,9 +80,15 @@ def fit_index(ids: np.ndarray, sample: np.ndarray, lists: int, k: int, recall: f
     return index
 
 
-def scan_list(rotated: np.ndarray, query: np.ndarray, limit: float) -> np.ndarray:
-    """Positions of the rows that are not abandoned; ``rotated`` has a row for each dimension."""
+def scan_list(rotated: np.ndarray, norms: np.ndarray, query: np.ndarray,
+              limit: float) -> np.ndarray:
+    """Positions of the rows that are not abandoned; ``rotated`` has a row for each dimension.
+
+    ``norms`` are the lengths of the rows. Rotating rounds each vector in
+    proportion to its length, so equal vectors may lie a little apart.
+    """
     dims = len(rotated)
+    rounding = dims ** 2 * np.finfo(np.float64).eps * (norms + np.sqrt(np.square(query).sum()))
     rows, partial = np.arange(rotated.shape[1]), np.zeros(rotated.shape[1])
     for start in range(0, dims, COLUMNS_AT_A_TIME):
         seen = min(start + COLUMNS_AT_A_TIME, dims)
@@ -90,8 +96,8 @@ def scan_list(rotated: np.ndarray, query: np.ndarray, limit: float) -> np.ndarra
         block = block[:, rows] if start else block
         partial = partial + np.square(block - query[start:seen, None]).sum(axis=0)
         slack = 1 + CONFIDENCE / np.sqrt(seen) if seen < dims else 1 + 1e-9
-        kept = partial * (dims / seen) <= (limit * slack) ** 2
-        rows, partial = rows[kept], partial[kept]
+        kept = partial * (dims / seen) <= (limit * slack + rounding) ** 2
+        rows, partial, rounding = rows[kept], partial[kept], rounding[kept]
     return rows
 
 
@@ -155,11 +161,12 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
         if len(rows) and len(queries):
             ids, values = rows["vec_id"].to_numpy(), matrix(rows, "vector", dims)
             rotated = np.ascontiguousarray((values @ index.value.rotation).T)
+            norms = np.sqrt(np.square(values).sum(axis=1))
             asked = matrix(queries, "vector", dims)
             turned = asked @ index.value.rotation
             for i, (query_id, limit) in enumerate(zip(queries["vec_id"].to_numpy(),
                                                       queries["limit"].to_numpy())):
-                kept = scan_list(rotated, turned[i], limit)
+                kept = scan_list(rotated, norms, turned[i], limit)
                 kept = kept[ids[kept] != query_id]
                 scores = distances(values[kept], asked[i])
                 best = top_positions(scores, ids[kept], k)

@@ -140,6 +140,17 @@ def test_vector_searches_equal_brute_force(spark):
     assert hits >= 0.9 * 150 and len([r for r in near if r.query_id < 300]) == 150
 
 
+def test_nearest_copies_beyond_the_sample(spark, monkeypatch):
+    """A single query with many exact copies gets those of smallest id, in the sample or not."""
+    monkeypatch.setattr(nearest, "SAMPLE_ROWS", 1024)
+    values = np.random.default_rng(6).standard_normal((4000, 64))
+    values[:800] = values[3999] = values[0]
+    vectors = usable_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>"), "vec_id", "v")
+    found = nearest.nearest_neighbours(vectors, vectors.filter("vec_id = 3999"), 10).orderBy("rank")
+    assert [(r.vec_id, r.score) for r in found.collect()] == [(i, 0.0) for i in range(10)]
+
+
 def test_dialogue_from_each_side(spark):
     """The turns are made up for the test."""
     turns = spark.createDataFrame(
