@@ -8,8 +8,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelrank.llm import (byte_bpe, chat, licenses, max_score, mixing, nearest, repeats, resampling,
-                          simhash, toxicity)
+from reelrank.llm import (byte_bpe, chat, license_templates, licenses, max_score, mixing, nearest,
+                          repeats, resampling, simhash, toxicity)
 from reelrank.llm.jobs import rank_file
 from reelrank.llm.tiles import usable_vectors
 
@@ -176,6 +176,40 @@ def test_licences_are_found_and_inherited(spark):
                     5: (None, None)}
 
 
+def test_licence_texts_headers_and_close_variants(spark):
+    """Whole licence texts and usual headers; names and paths are made up for the test."""
+    def whole(name):
+        with open(f"{license_templates.FOLDER}/{name}.txt", encoding="utf-8") as text:
+            return "Copyright (c) 2019 Ann Example. All rights reserved.\n\n" + text.read()
+
+    mit = "The MIT License (MIT)\n\nCopyright (c) 2019 Ann Example\n\n" + license_templates.MIT
+    bsd = license_templates.BSD_START + "\n\n" + license_templates.BSD_END
+    regents = (license_templates.BSD_START + license_templates.BSD_THIRD + license_templates.BSD_END) \
+        .replace("copyright holder", "University").replace("COPYRIGHT HOLDERS", "REGENTS")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+           " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+           " * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n\nint main() {}\n")
+    gnu = license_templates.GNU_HEADER.replace("\n", "\n# ")
+    wanted = {
+        ("mit/LICENSE", mit): "MIT", ("mit/src/a.py", "code"): "MIT", ("bsd/LICENSE", bsd): "BSD-2-Clause",
+        ("bsd3/LICENSE", regents): "BSD-3-Clause", ("apache/LICENSE", whole("Apache-2.0")): "Apache-2.0",
+        ("gpl2/COPYING", whole("GPL-2")): "GPL-2.0", ("gpl3/COPYING", whole("GPL-3")): "GPL-3.0",
+        ("lgpl/COPYING", whole("LGPL-3")): "LGPL-3.0", ("lgpl2/COPYING", whole("LGPL-2.1")): "LGPL-2.1",
+        ("own/LICENSE", "You may not copy this software. All rights are with the owner."): None,
+        ("x/a.c", mpl): "MPL-2.0", ("x/b.c", "// SPDX-License-Identifier: MIT\nint x;"): "MIT",
+        ("x/c.c", "/* SPDX-License-Identifier: GPL-2.0-only OR Zlib */"): "GPL-2.0-only OR Zlib",
+        ("x/d.py", "# " + gnu.format(name="GNU General Public License", version="2")): "GPL-2.0",
+        ("x/e.py", "# " + gnu.format(name="GNU Lesser General Public License", version="3")): "LGPL-3.0",
+        ("x/f", "Licensed under CC BY 4.0"): "CC-BY-4.0", ("x/g", "Licensed under CC BY-SA 3.0."): "CC-BY-SA-3.0",
+        ("x/h", "Licensed under the GNU General Public License, version 2"): "GPL-2.0",
+        ("x/i", "This work is licensed under the GNU Affero General Public License, version 3."): "AGPL-3.0",
+        ("x/j", "Released under the Zlib License"): None}
+    files = spark.createDataFrame([(i, *file) for i, file in enumerate(wanted)],
+                                  "id long, path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(files, "id").collect()}
+    assert found == {path: license for (path, _), license in wanted.items()}
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(sf01 + "/documents.parquet")
     labels = spark.read.parquet(sf01 + "/labels.parquet")
