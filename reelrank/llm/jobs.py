@@ -17,6 +17,8 @@ from reelrank.llm.tiles import usable_vectors
 from reelrank.sources.tables import load
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+INLINE_TAGS = (r"(?i)</?(?:a|abbr|acronym|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|img|ins|kbd|mark"
+               r"|q|s|samp|small|span|strong|sub|sup|time|tt|u|var|wbr)(?:\s[^>]*)?/?>")
 
 
 def rank_file() -> str:
@@ -77,11 +79,14 @@ def scan_page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence of every web page, its own or that of the nearest folder above it.
 
     A page's path is its address without scheme, query and fragment; its text
-    is the HTML without tags, a line for each piece between them.
+    is the HTML without tags, a paragraph for each block; tags inside a line of
+    text, such as links, leave no gap.
     """
+    text = F.regexp_replace("html", INLINE_TAGS, "")
+    text = F.regexp_replace(F.regexp_replace(text, r"(?i)<br\b[^>]*>", "\n"), r"<[^>]*>", "\n\n")
     pages = load(spark, data_dir, "pages").select(
         "page_id", F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"),
-        F.regexp_replace("html", r"<[^>]*>", "\n").alias("text"))
+        text.alias("text"))
     return licenses.scan_licenses(pages, "page_id").withColumnRenamed("id", "page_id")
 
 

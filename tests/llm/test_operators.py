@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reelrank.llm import (byte_bpe, chat, license_templates, licenses, max_score, mixing, nearest,
                           repeats, resampling, simhash, toxicity)
-from reelrank.llm.jobs import rank_file
+from reelrank.llm.jobs import rank_file, scan_page_licenses
 from reelrank.llm.tiles import usable_vectors
 
 DOCS = "doc_id long, text string, source string, ids string, copy string, fingerprint string"
@@ -210,6 +210,17 @@ def test_licence_texts_headers_and_close_variants(spark):
     assert found == {path: license for (path, _), license in wanted.items()}
 
 
+def test_linked_licence_names_on_pages(spark, scratch):
+    """The pages are made up for the test."""
+    link = '<p>Licensed under <a rel="license" href="https://example.org">CC <b>BY</b> 4.0</a></p>'
+    spark.createDataFrame([(1, "https://example.org/a", f"<html><body><p>Text</p>{link}<p>More</p>"),
+                           (2, "https://example.org/b", "<p>Licensed under</p><p>CC BY 4.0</p>")],
+                          "page_id long, url string, html string") \
+        .write.parquet(f"{scratch}/linked/pages.parquet")
+    found = {r.page_id: r.license for r in scan_page_licenses(spark, f"{scratch}/linked").collect()}
+    assert found == {1: "CC-BY-4.0", 2: None}
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(sf01 + "/documents.parquet")
     labels = spark.read.parquet(sf01 + "/labels.parquet")
