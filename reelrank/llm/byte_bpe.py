@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelrank.llm.rows import append_columns
+from reelrank.llm.rows import append_columns, share, shared_value
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
@@ -163,7 +163,7 @@ def share_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTER
 
     Its size depends on the vocabulary alone (a few MB for 50,000 tokens).
     """
-    return spark.sparkContext.broadcast(BytePairCodec(read_ranks(rank_file), pattern))
+    return share(spark, BytePairCodec(read_ranks(rank_file), pattern))
 
 
 def encode(docs: DataFrame, codec, text: str = "text") -> DataFrame:
@@ -177,7 +177,7 @@ def encode(docs: DataFrame, codec, text: str = "text") -> DataFrame:
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array([codec.value.encode(t.as_py() or "") for t in batch], pa.binary())]
+            yield [pa.array([shared_value(codec).encode(t.as_py() or "") for t in batch], pa.binary())]
 
     return append_columns(docs, text, [T.StructField("ids", T.BinaryType())], compute)
 
@@ -187,6 +187,6 @@ def decode(tokens: DataFrame, codec, ids: str = "ids") -> DataFrame:
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array([codec.value.decode(i.as_py() or b"") for i in batch], pa.binary())]
+            yield [pa.array([shared_value(codec).decode(i.as_py() or b"") for i in batch], pa.binary())]
 
     return append_columns(tokens, ids, [T.StructField("decoded", T.BinaryType())], compute)

@@ -8,22 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import (byte_bpe, chat, licenses, max_score, mixing, nearest,
-                          repeats, resampling, simhash, toxicity)
+from reelrank.llm import (alignment, byte_bpe, chat, credentials, licenses, max_score, mixing,
+                          nearest, repeats, resampling, simhash, toxicity)
 from reelrank.llm.tiles import usable_vectors
 from reelrank.sources.tables import load
 
+CERTAIN_KINDS = [kind for kind, *_ in credentials.CERTAIN]
 RANK_FILE = "byte_bpe_50k.tiktoken"
 INLINE_TAGS = (r"(?i)</?(?:a|abbr|acronym|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|img|ins|kbd|mark"
                r"|q|s|samp|small|span|strong|sub|sup|time|tt|u|var|wbr)(?:\s[^>]*)?/?>")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    """The default vocabulary: a rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    """The default vocabulary of encoding jobs."""
+    return tokenizer_file(RANK_FILE)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +114,31 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.add_toxicity(docs, detector).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the certain kinds, and where all finds stand."""
+    found = credentials.find_credentials(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("credentials", lambda c: c["kind"].isin(*kinds))
+
+    def places(finds: Column) -> Column:
+        return F.array_join(F.transform(finds, lambda c: F.concat_ws(":", c["kind"], c["start"].cast("string"),
+                                                                         c["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS],
+        F.sha2(places(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        places(F.col("credentials")).alias("spans"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.score_links(aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

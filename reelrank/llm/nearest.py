@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.rows import share, shared_value
 from reelrank.llm.tiles import best_per_query, block_of, matrix, one_per_id, top_positions
 from reelrank.sources.tables import materialise
 
@@ -108,7 +109,7 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS) \
         .select("vec_id", "vector").toArrow()
     lists = min(int(rows ** 0.5) + 1, SAMPLE_ROWS // 16)
-    index = spark.sparkContext.broadcast(fit_index(
+    index = share(spark, fit_index(
         sample["vec_id"].to_numpy(), matrix(sample, "vector", dims), lists, k, recall))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +117,12 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
             values = matrix(pa.Table.from_batches([batch]), "vector", dims)
             yield pa.RecordBatch.from_arrays(
                 [batch["vec_id"], batch["vector"],
-                 pa.array(index.value.lists(values, 1)[:, 0].astype(np.int32))],
+                 pa.array(shared_value(index).lists(values, 1)[:, 0].astype(np.int32))],
                 names=["vec_id", "vector", "list"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A query's lists, and its best sample rows, whose distance limits the scans."""
-        fitted = index.value
+        fitted = shared_value(index)
         for batch in batches:
             values = matrix(pa.Table.from_batches([batch]), "vector", dims)
             limits, near, scores = [], [], []
@@ -160,10 +161,11 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(rows) and len(queries):
             ids, values = rows["vec_id"].to_numpy(), matrix(rows, "vector", dims)
-            rotated = np.ascontiguousarray((values @ index.value.rotation).T)
+            rotation = shared_value(index).rotation
+            rotated = np.ascontiguousarray((values @ rotation).T)
             norms = np.sqrt(np.square(values).sum(axis=1))
             asked = matrix(queries, "vector", dims)
-            turned = asked @ index.value.rotation
+            turned = asked @ rotation
             for i, (query_id, limit) in enumerate(zip(queries["vec_id"].to_numpy(),
                                                       queries["limit"].to_numpy())):
                 kept = scan_list(rotated, norms, turned[i], limit)

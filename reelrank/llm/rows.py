@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,23 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object of a class that workers may be unable to import.
+
+    It travels like the functions of a task do, which Spark's own broadcasts of
+    objects don't.
+    """
+    return spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+
+def shared_value(shared: Broadcast):
+    """The object that ``share`` sent, unpacked once per worker."""
+    held = shared.value
+    if "value" not in held:
+        held["value"] = cloudpickle.loads(held["pickled"])
+    return held["value"]
+
+
 def append_columns(
     df: DataFrame,
     column: str | Column,

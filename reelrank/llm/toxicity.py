@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.llm.rows import append_columns
+from reelrank.llm.rows import append_columns, share, shared_value
 from reelrank.sources.tables import materialise
 
 # Labelled documents used, at most (chosen by a hash of their id).
@@ -205,13 +205,14 @@ def add_toxicity(docs: DataFrame, detector: Detector, text: str = "text") -> Dat
     columns pass through (one named ``toxicity`` is replaced).
     """
     # At most EVERYDAY_WORDS + 2 * TELLING_WORDS words of 64 bytes.
-    shared = docs.sparkSession.sparkContext.broadcast(detector)
+    shared = share(docs.sparkSession, detector)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        differences = shared.value.measure()
+        fitted = shared_value(shared)
+        differences = fitted.measure()
         for batch in batches:
             counts = np.array([differences.counts(t.as_py() or "") for t in batch]) \
                 .reshape(len(batch), 2 * MOST_DIFFERENCE + 1)
-            yield [pa.array(shared.value.score(counts), pa.float64())]
+            yield [pa.array(fitted.score(counts), pa.float64())]
 
     return append_columns(docs, text, [T.StructField("toxicity", T.DoubleType())], score)
