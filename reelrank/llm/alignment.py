@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ from reelrank.llm.byte_bpe import SPLIT_PATTERN
 from reelrank.llm.rows import append_columns, unused_name
 from reelrank.sources.tables import materialise
 
-# Characters of texts that are aligned at once (a single longer text is taken whole).
+# Texts handed on together, and characters aligned at once (a single longer text is taken whole).
+BATCH_ROWS = 500
 BATCH_CHARS = 1_000_000
 # Pairs of ids whose counts every task gets (17 bytes each); the others are joined.
 SHARED_PAIRS = 1_000_000
@@ -72,13 +74,15 @@ class Aligner:
         self.written = [f"{i}{s}" for i in range(max(map(len, self.tokens))) for s in SEPARATORS]
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none for texts that a side does not give back byte by byte."""
+        """Ids of both sides; none for texts that a side does not give back byte by byte.
+
+        Side a gives back every text, as all single bytes are tokens.
+        """
         sides = [self.a.encode_ordinary(" " + t) if t else [] for t in texts], \
             self.b.encode(texts, num_threads=1)
+        piece = self.tokens[1].__getitem__
         for i, text in enumerate(texts):
-            whole = (" " + text).encode()
-            if not text or any(b"".join(map(tokens.__getitem__, ids[i])) != whole
-                               for tokens, ids in zip(self.tokens, sides)):
+            if not text or b"".join(map(piece, sides[1][i])) != (" " + text).encode():
                 sides[0][i] = sides[1][i] = []
         return sides
 
@@ -91,7 +95,7 @@ class Aligner:
         sides, n = self.encode(texts), len(texts)
         counts = [np.fromiter(map(len, side), np.int64, n) for side in sides]
         last = [np.cumsum(c) for c in counts]
-        ids = [np.fromiter((i for doc in side for i in doc), np.int64, c[-1])
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, c[-1])
                for side, c in zip(sides, last)]
         ends = [np.cumsum(length[i]) for length, i in zip(self.lengths, ids)]
         starts = [end - length[i] for end, length, i in zip(ends, self.lengths, ids)]
@@ -177,7 +181,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text: s
             yield [pa.concat_arrays([b[f.name] if isinstance(b[f.name], pa.Array) else pa.array(b[f.name])
                                      for b in blocks]) for f in fields]
 
-    return append_columns(docs, text, fields, compute)
+    return append_columns(docs, text, fields, compute, BATCH_ROWS)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ def append_columns(
     column: str | Column,
     fields: list[T.StructField],
     compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]],
+    rows_at_a_time: int | None = None,
 ) -> DataFrame:
     """Add columns that Python computes from one column, batch by batch.
 
     ``compute`` gets an iterator over the batches of ``column`` (a name, or an
     expression such as a struct of several columns) and yields the
     new columns of each. All other columns pass through untouched; an input
-    column that has the name of a new one is replaced.
+    column that has the name of a new one is replaced. Set ``rows_at_a_time`` where
+    new columns are much larger than ``column``.
     """
     new = {f.name.lower() for f in fields}
     source = unused_name(df, "_input")
@@ -61,8 +63,10 @@ def append_columns(
 
         def inputs() -> Iterator[pa.Array]:
             for batch in batches:
-                held.append(batch)
-                yield batch.column(0)
+                step = rows_at_a_time or max(batch.num_rows, 1)
+                for start in range(0, batch.num_rows, step):
+                    held.append(batch.slice(start, step))
+                    yield held[-1].column(0)
 
         for columns in compute(inputs()):
             batch = held.pop()
