@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact_dot(left: str | Column, right: str | Column) -> Column:
+    """Dot product of two float vectors, summed and returned in double precision."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
+    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+
+
 def dot(left: str | Column, right: str | Column, rank: int | None = None) -> Column:
     """Dot product of two float vectors, summed in double and returned as float.
 
@@ -20,9 +26,7 @@ def dot(left: str | Column, right: str | Column, rank: int | None = None) -> Col
     """
     a = F.col(left) if isinstance(left, str) else left
     b = F.col(right) if isinstance(right, str) else right
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    total = F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    general = F.when(a.isNotNull() & b.isNotNull(), total.cast("float"))
+    general = F.when(a.isNotNull() & b.isNotNull(), exact_dot(a, b).cast("float"))
     if not rank:
         return general
     unrolled = sum((a[k].cast("double") * b[k].cast("double") for k in range(1, rank)),

@@ -46,7 +46,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Append what has landed to a table folder, each row once, then stop."""
     return (df.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table))
 
@@ -56,7 +57,7 @@ def ingest_ratings(spark: SparkSession, landing: str, table: str, checkpoint: st
     """Append landed ratings to the raw table with ``rated_at`` in place of epoch ``ts``."""
     rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
     out = rows.select("user_id", "movie_id", "rating", "received_at", rated_at("ts").alias("rated_at"))
-    return _append(out, table, checkpoint)
+    return append(out, table, checkpoint)
 
 
 def movie_counts(rows: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def daily_counts_watermarked(spark: SparkSession, landing: str, table: str, chec
                              files_per_trigger: int | None = None) -> StreamingQuery:
     """Append one row per closed event day to ``table``."""
     rows = landing_stream(spark, landing, RATINGS_SCHEMA, files_per_trigger)
-    return _append(daily_counts(rows, lateness), table, checkpoint)
+    return append(daily_counts(rows, lateness), table, checkpoint)
 
 
 def score_request_stream(spark: SparkSession, landing: str, model: Factors, table: str,
@@ -125,5 +126,5 @@ def score_request_stream(spark: SparkSession, landing: str, model: Factors, tabl
     scored = rq.score_records(records, model).select(
         "request_id", "received_at", "pos", "user_id", "movie_id", "prediction")
     invalid = checked.where(~F.col("valid")).select("request_id", "received_at", "reason")
-    return (_append(scored, table, checkpoint + "/scored"),
-            _append(invalid, invalid_table, checkpoint + "/invalid"))
+    return (append(scored, table, checkpoint + "/scored"),
+            append(invalid, invalid_table, checkpoint + "/invalid"))
