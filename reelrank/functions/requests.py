@@ -8,6 +8,8 @@ rejected without a Python parser.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,30 @@ def parsed(body: str | Column = "body") -> Column:
     of two array elements: with anything else behind it, the second is missing.
     """
     b = F.col(body) if isinstance(body, str) else body
-    both = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')))
-    elements = F.try_variant_get(both, "$", "array<variant>")
-    whole = (F.size(elements) == 2) & (F.try_variant_get(both, "$[1]", "string") == END_MARK)
+    return once(F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]'))), _whole_value)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _whole_value(both: Column) -> Column:
+    whole = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) \
+        & (F.try_variant_get(both, "$[1]", "string") == END_MARK)
     return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
+def checked(body: str | Column = "body") -> Column:
+    """``reason`` (see below; null for a valid body) and ``records``: its user and movie ids in order."""
+    def check(doc: Column) -> Column:
+        return once(records(doc), lambda recs: once(reason(doc, recs), lambda why: F.struct(
+            why.alias("reason"), F.when(why.isNull(), F.transform(recs, lambda r: F.struct(
+                record_user(r).alias("user_id"), record_movie(r).alias("movie_id")))).alias("records"))))
+
+    return once(parsed(body), check)
+
+
 def records(doc: Column) -> Column:
     """The ``dataframe_records`` array of a parsed body, or null when it is not an array."""
     return F.try_variant_get(doc, RECORDS_PATH, "array<variant>")

@@ -58,7 +58,7 @@ def dedupe(ratings: DataFrame) -> DataFrame:
     return ratings.distinct()
 
 
-def _order_key():
+def order_key():
     """Struct ordering rows of one pair: ts, then received_at, then rating (NaN high, null low)."""
     r = F.col("rating")
     rating_rank = F.when(r.isNull(), F.lit(0)).when(F.isnan(r), F.lit(2)).otherwise(F.lit(1))
@@ -72,7 +72,7 @@ def current_per_pair(rows: DataFrame) -> DataFrame:
     For ratings, NaN ranks above every number and null below; a struct max
     aggregates partially, so a hot pair never gathers in one task.
     """
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(_order_key()).alias("m"))
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(order_key()).alias("m"))
     return best.select("user_id", "movie_id", "m.rating", "m.ts", "m.received_at")
 
 
@@ -81,16 +81,24 @@ def mergeable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
 
 
+# Files that a bucket has at least, and the rows of one from which on it has more.
 FILES_PER_BUCKET = 4
+ROWS_PER_FILE = 2_000_000
 
 
-def _bucket(buckets: int):
+def files_per_bucket(rows: int, buckets: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files to write each bucket of a table into, so that they stay of a bounded size."""
+    return max(FILES_PER_BUCKET, -(-rows // (buckets * rows_per_file)))
+
+
+def bucket_of(buckets: int):
+    """The hash bucket of a user and movie."""
     return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool = False) -> None:
-    """Write rows partitioned by bucket count and bucket, a few tasks (and files) per bucket."""
-    part = F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_BUCKET))
+def write_buckets(df: DataFrame, path: str, buckets: int, files: int, dynamic: bool = False) -> None:
+    """Write rows partitioned by bucket count and bucket, ``files`` tasks (and files) per bucket."""
+    part = F.pmod(F.xxhash64("user_id", F.lit(files)), F.lit(files))
     writer = df.withColumn("buckets", F.lit(buckets)).repartition("bucket", part) \
         .write.mode("overwrite").partitionBy("buckets", "bucket")
     if dynamic:
@@ -99,7 +107,7 @@ def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool = False
 
 
 def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge ``batch`` into the latest-rating table at ``table_path`` and return the table.
 
     The table is partitioned by a hash bucket of the pair. Only the buckets
@@ -114,15 +122,19 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
 
     ``buckets`` counts for a new table only (by default one per core). It is
     stored with the table, as the partition column ``buckets``, and every later
-    merge uses the stored number, whatever the cluster's size is by then.
+    merge uses the stored number, whatever the cluster's size is by then. As
+    the table grows, its buckets are written by more tasks into more files.
     """
     exists = path_exists(spark, table_path)
     if exists:
         buckets = spark.read.parquet(table_path).select("buckets").first()["buckets"]
     buckets = buckets or spark.sparkContext.defaultParallelism
-    incoming = current_per_pair(mergeable(batch)).withColumn("bucket", _bucket(buckets))
+    incoming = current_per_pair(mergeable(batch)).withColumn("bucket", bucket_of(buckets))
+    # Rows that the merged table has at most; a stored table is counted by its file footers.
+    rows = batch.count() + (spark.read.parquet(table_path).count() if exists else 0)
+    files = files_per_bucket(rows, buckets, rows_per_file)
     if not exists:
-        _write_buckets(incoming, table_path, buckets)
+        write_buckets(incoming, table_path, buckets, files)
         return spark.read.parquet(table_path)
     existing = spark.read.parquet(table_path)
     incoming = materialise(incoming, "upsert-incoming")
@@ -130,8 +142,8 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     # on them prunes the stored table at the scan.
     batch_buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     stored = (existing.where(F.col("bucket").isin(batch_buckets))
-              .select("user_id", "movie_id", _order_key().alias("old")))
-    changed = (incoming.withColumn("new", _order_key())
+              .select("user_id", "movie_id", order_key().alias("old")))
+    changed = (incoming.withColumn("new", order_key())
                .join(stored, ["user_id", "movie_id"], "left")
                .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
                .select("user_id", "movie_id", "rating", "ts", "received_at", "bucket"))
@@ -141,5 +153,5 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
         return existing
     old = existing.where(F.col("bucket").isin(touched))
     merged = current_per_pair(old.drop("buckets", "bucket").unionByName(changed.drop("bucket")))
-    _write_buckets(merged.withColumn("bucket", _bucket(buckets)), table_path, buckets, dynamic=True)
+    write_buckets(merged.withColumn("bucket", bucket_of(buckets)), table_path, buckets, files, dynamic=True)
     return spark.read.parquet(table_path)

@@ -5,8 +5,8 @@ Each record keeps its position, so an answer lists one prediction per record
 in input order, with null where the model cannot score (unknown user or
 movie, or a NaN product) instead of silently shortening the list.
 
-Plan shape: bodies are parsed once per chosen request (VARIANT), records are
-exploded with their position, scored with two equi-joins against the model's
+Plan shape: bodies are parsed once per chosen request (VARIANT) and written as
+plain ids where two branches need them; records are exploded with their position, scored with two equi-joins against the model's
 vectors, and regrouped per request; a request's group is bounded by its own
 body, so no group grows with the data.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import requests as rq
 from reelrank.functions.vectors import dot
 from reelrank.operators.scoring import Factors, score_pairs
+from reelrank.sources.tables import materialise
 
 
 def choose_requests(requests: DataFrame) -> DataFrame:
@@ -28,23 +29,22 @@ def choose_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add ``records`` (array<variant>), ``reason`` (null when valid) and ``valid``."""
-    doc = rq.parsed("body")
-    with_doc = requests.withColumn("_doc", doc)
-    recs = rq.records(F.col("_doc"))
-    return (with_doc.withColumn("records", recs)
-            .withColumn("reason", rq.reason(F.col("_doc"), F.col("records")))
-            .withColumn("valid", F.col("reason").isNull())
-            .drop("_doc"))
+    """Add ``reason`` (null when valid), ``valid`` and ``records`` (``user_id, movie_id`` in order).
+
+    A body that repeats a key it does not need is valid, so the session is set
+    to accept such bodies. Each body is parsed once: Spark does not copy
+    what ``explode`` makes into later expressions.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checked = requests.select("*", F.explode(F.array(rq.checked("body"))).alias("_checked"))
+    return checked.select(*requests.columns, "_checked.records", "_checked.reason",
+                          F.col("_checked.reason").isNull().alias("valid"))
 
 
 def explode_records(validated: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """One row per record of each valid request: ``pos`` (0-based), ``user_id``, ``movie_id``."""
-    valid = validated.where(F.col("valid"))
-    exploded = valid.select(*keep, F.posexplode("records").alias("pos", "rec"))
-    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
-                           rq.record_user(F.col("rec")).alias("user_id"),
-                           rq.record_movie(F.col("rec")).alias("movie_id"))
+    exploded = validated.where(F.col("valid")).select(*keep, F.posexplode("records").alias("pos", "rec"))
+    return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), "rec.user_id", "rec.movie_id")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def score_records(records: DataFrame, model: Factors) -> DataFrame:
 
 def request_coverage(requests: DataFrame, model: Factors) -> DataFrame:
     """Per valid request: records, records with a cold user, with a cold movie, and scored."""
-    v = validate(choose_requests(requests)).where(F.col("valid"))
+    v = materialise(validate(choose_requests(requests)).where(F.col("valid")).drop("body"), "valid-requests")
     recs = explode_records(v)
     # One left join per side gives both the cold flags and the score.
     users = model.users.select("user_id", F.col("features").alias("_u"))
@@ -89,7 +89,7 @@ def answer_requests(requests: DataFrame, model: Factors) -> DataFrame:
     Valid requests get one element per record (repeats kept, null where
     unscorable), an empty array for an empty record list; invalid requests get null.
     """
-    v = validate(choose_requests(requests))
+    v = materialise(validate(choose_requests(requests)).drop("body"), "checked-requests")
     scored = score_records(explode_records(v), model)
     per_request = scored.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "prediction"))).alias("_p"))

@@ -37,19 +37,19 @@ def carry_forward(steps: DataFrame, keys: list[str], at: str, totals: dict[str,
 
     ``steps`` has one row per key and moment. ``totals`` gives ``F.sum`` or
     ``F.max`` for each column; nulls add nothing. A row counts itself unless
-    ``inclusive`` is off. A total without any row before it is null.
+    ``inclusive`` is off. A total without any row before it is null. Other
+    columns stay as they are.
     """
-    cut = materialise(steps.select(*keys, at, *totals).repartitionByRange(*keys, at)
-                      .withColumn("part", F.spark_partition_id()), "timeline")
+    cut = materialise(steps.repartitionByRange(*keys, at).withColumn("part", F.spark_partition_id()), "timeline")
     within = Window.partitionBy(*keys, "part").orderBy(at) \
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     # One row for each part that a key has; most keys have one.
     earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = cut.groupBy(*keys, "part").agg(*[total(c).alias(c) for c, total in totals.items()]) \
         .select(*keys, "part", *[total(c).over(earlier).alias(f"carried_{c}") for c, total in totals.items()])
-    running = cut.select(*keys, at, "part", *[total(c).over(within).alias(c) for c, total in totals.items()])
-    return running.join(carried, [*keys, "part"]).select(
-        *keys, at, *[COMBINE[total](F.col(c), F.col(f"carried_{c}")).alias(c) for c, total in totals.items()])
+    running = cut.withColumns({c: total(c).over(within) for c, total in totals.items()})
+    combined = {c: COMBINE[total](F.col(c), F.col(f"carried_{c}")) for c, total in totals.items()}
+    return running.join(carried, [*keys, "part"]).withColumns(combined).select(*steps.columns)
 
 
 def dated(ratings: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import timeline
+from reelrank.operators import audience, timeline, validity
 from reelrank.operators.scoring import MODEL_NAME, PRODUCTION
-from reelrank.sources.tables import load
+from reelrank.plans.quality import UPSERT_CUTOFF
+from reelrank.session import store_folder
+from reelrank.sources.tables import TableStore, load
 
 
 def _production_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,24 @@ def live_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
                                      factors)
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Users of each day and of the 28 days up to it, from stored sketches of each day."""
+    store = store or TableStore(spark, store_folder(spark, "audience"))
+    return audience.rolling_users(store.overwrite("daily_users", audience.daily_users(
+        load(spark, data_dir, "ratings"))))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its validity period: early rows, then later ones merged in, twice."""
+    ratings = load(spark, data_dir, "ratings")
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    table = store_folder(spark, "rating_history")
+    validity.merge_history(spark, table, ratings.where(F.col("received_at") < cutoff))
+    later = ratings.where(F.col("received_at") >= cutoff)
+    validity.merge_history(spark, table, later)
+    return validity.merge_history(spark, table, later).drop("buckets", "bucket")
+
+
 # Expected results as DuckDB SQL over views named like the tables, used by the tests.
 _STARS = "CASE WHEN NOT isnan(rating) THEN rating END"
 
@@ -89,3 +109,21 @@ SELECT CAST(date_trunc('week', moment) AS DATE) AS week, version, count(*) AS n_
        avg(rating) FILTER (WHERE p IS NOT NULL) AS mean_rating, avg(p) AS mean_prediction,
        sqrt(avg((rating - p) ** 2)) AS rmse
 FROM checked GROUP BY ALL"""
+
+
+RATING_HISTORY_SQL = """
+WITH rows AS (SELECT *, {'ts': ts, 'at': received_at, 'known': rating IS NOT NULL, 'rating': rating} AS k
+              FROM ratings WHERE movie_id IS NOT NULL AND ts IS NOT NULL),
+steps AS (SELECT user_id, movie_id, received_at, max(k) AS k FROM rows GROUP BY ALL),
+force AS (SELECT user_id, movie_id, received_at, max(k) OVER (PARTITION BY user_id, movie_id ORDER BY received_at) AS k
+          FROM steps),
+marked AS (SELECT *, lag(k) OVER w AS b FROM force WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY received_at)),
+begun AS (SELECT * FROM marked WHERE b IS NULL OR k.ts <> b.ts OR k.rating IS DISTINCT FROM b.rating)
+SELECT user_id, movie_id, k.rating AS rating, k.ts AS ts, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY user_id, movie_id ORDER BY received_at) AS valid_to FROM begun"""
+
+ACTIVE_USERS_BY_DAY_SQL = """
+WITH rows AS (SELECT user_id, CAST(to_timestamp(ts) AS DATE) AS day FROM ratings WHERE ts >= 1),
+days AS (SELECT day, count(*) AS n_ratings, count(DISTINCT user_id) AS users_1d FROM rows GROUP BY day)
+SELECT d.day, d.n_ratings, d.users_1d, (SELECT count(DISTINCT user_id) FROM rows r
+                                        WHERE r.day BETWEEN d.day - 27 AND d.day) AS users_28d FROM days d"""

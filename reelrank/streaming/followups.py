@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelrank.functions import requests as rq
 from reelrank.operators.requests import validate
 from reelrank.sources.tables import RATINGS_SCHEMA, REQUESTS_SCHEMA
 from reelrank.streaming.jobs import append, landing_stream
@@ -30,12 +29,10 @@ BURST_PAUSE_SECONDS = 3600
 def asked_users(requests: DataFrame) -> DataFrame:
     """One row per request row and user named in it, with the movies to be scored for them."""
     valid = validate(requests).where("valid")
-    pairs = valid.select("request_id", F.col("received_at").alias("requested_at"), F.transform(
-        "records", lambda r: F.struct(rq.record_user(r).alias("user_id"), rq.record_movie(r).alias("movie_id")))
-        .alias("pairs"))
-    named = pairs.select("*", F.explode(F.array_distinct("pairs.user_id")).alias("asked_user"))
-    return named.select("request_id", "requested_at", "asked_user", F.transform(
-        F.filter("pairs", lambda p: p["user_id"] == F.col("asked_user")), lambda p: p["movie_id"]).alias("scored"))
+    named = valid.select("*", F.explode(F.array_distinct("records.user_id")).alias("asked_user"))
+    own = F.filter("records", lambda r: r["user_id"] == F.col("asked_user"))
+    return named.select("request_id", F.col("received_at").alias("requested_at"), "asked_user",
+                        F.transform(own, lambda r: r["movie_id"]).alias("scored"))
 
 
 def follow_requests(requests: DataFrame, ratings: DataFrame, watched: bool = True) -> DataFrame:
