@@ -12,12 +12,14 @@ ruled out at most once. The ids equal those of the merges.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +28,9 @@ from reelrank.llm.rows import append_columns, share, shared_value
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
+# A private character: neither a letter nor a digit nor white space.
+SIGN = "\ue000"
+
 # Pieces whose ids a worker remembers (about 60 MB); further ones are encoded each time.
 REMEMBERED_PIECES = 300_000
 
@@ -36,12 +41,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def newer_letters() -> str:
+    """A character class of the letters and digits that tiktoken's Unicode version doesn't have.
+
+    ``regex`` follows a later version. To tiktoken they are signs, and split as such.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    probe = tiktoken.Encoding("letters", pat_str=r"[\p{L}\p{N}]+", special_tokens={},
+                              mergeable_ranks={bytes([b]): b for b in range(256)})
+    known = set(bytes(probe.encode_ordinary(every)).decode())
+    newer = [c for c in regex.findall(r"[\p{L}\p{N}]", every) if c not in known]
+    return "[" + SIGN + "".join(newer) + "]"
+
+
 class BytePairCodec:
     """Encoder and decoder of one vocabulary. All 256 single bytes must be tokens."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.pattern = pattern
+        self.newer = newer_letters()
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
@@ -54,11 +73,11 @@ class BytePairCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.splitter = None
+        self.splitter = self.signs = None
         self.pieces: dict[str, bytes] = {}
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("splitter", "pieces")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("splitter", "signs", "pieces")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -151,8 +170,12 @@ class BytePairCodec:
     def encode(self, text: str) -> bytes:
         """A text's ids, packed as little-endian unsigned 32-bit integers."""
         if self.splitter is None:
-            self.splitter = regex.compile(self.pattern)
-        return b"".join(map(self._packed_piece, self.splitter.findall(text)))
+            self.splitter, self.signs = regex.compile(self.pattern), re.compile(self.newer)
+        if not self.signs.search(text):
+            pieces = self.splitter.findall(text)
+        else:
+            pieces = [text[m.start():m.end()] for m in self.splitter.finditer(self.signs.sub(SIGN, text))]
+        return b"".join(map(self._packed_piece, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))

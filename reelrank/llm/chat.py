@@ -17,6 +17,8 @@ SYSTEM = "system"
 END = "<|end|>\n"
 # Turns rendered into one row; longer conversations go on in the next part.
 TURNS_PER_PART = 256
+# Numbers of turns that have none start here.
+LOOSE = 2 ** 50
 
 
 def _plain(text: Column) -> Column:
@@ -32,11 +34,12 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     ``text`` is the rendered dialogue; ``learned`` lists the character ranges
     (``start`` from 0, ``end`` exclusive) that the speaker says, end marker
     included. Every role but ``system`` is a participant. Turns stand in order,
-    turns with one number by role and text, and those without a number come
-    last, in a part of their own. A null role is a user without a name and no participant; a null text
-    is an empty turn; a row that repeats another is said once. Rows without a
-    conversation id form one conversation. Parts of a conversation join up to
-    the whole. Other columns are left out.
+    turns with one number by role and text; a row that repeats another one's
+    number, role and text is said once. Turns without a number are all kept: they
+    come last, in parts of their own. A null role is a user without a name and no
+    participant; a null text is an empty turn. Rows without a conversation id
+    form one conversation of loose turns. Parts of a conversation join up to
+    the whole. Other columns are left out, and an empty table gives an empty one.
     """
     said = turns.select(
         F.col(f"`{conversation}`").alias("conv_id"), F.col(f"`{turn}`").cast("long").alias("turn"),
@@ -45,11 +48,14 @@ def render_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         said.filter(F.col("role") != SYSTEM)
         .select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct(),
         "chat-speakers")
-    last = F.lit(2 ** 62)
-    parts = said.groupBy("conv_id", F.floor(F.coalesce("turn", last) / turns_per_part).alias("part")) \
-        .agg(F.sort_array(F.collect_set(F.struct(
-            F.coalesce("turn", last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-            "text"))).alias("turns"))
+    # Loose turns are numbered as they are written, so that parts stay small whoever they belong to.
+    numbered = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    loose = materialise(said.filter(~numbered).orderBy("conv_id", F.xxhash64("role", "text"))
+                        .withColumn("turn", F.monotonically_increasing_id() + LOOSE), "chat-loose-turns")
+    parts = said.filter(numbered).distinct().union(loose) \
+        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")) \
+        .agg(F.sort_array(F.collect_list(F.struct(
+            "turn", F.coalesce("role", F.lit("")).alias("role"), "text"))).alias("turns"))
 
     def segment(t: Column) -> Column:
         own = t["role"] == F.col("speaker")

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.rows import share, shared_value
@@ -26,6 +26,8 @@ from reelrank.llm.tiles import best_per_query, block_of, matrix, one_per_id, top
 from reelrank.sources.tables import materialise
 
 SAMPLE_ROWS = 16_384
+# Sampled rows that a centroid needs; with the sample, they bound the number of lists.
+ROWS_PER_CENTROID = 4
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
 COLUMNS_AT_A_TIME = 16
@@ -54,7 +56,9 @@ class Index:
 
     def lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest lists of each vector, nearest first."""
-        return np.argsort(_squared(vectors, self.centroids), axis=1, kind="stable")[:, :count]
+        parts = [_squared(vectors[i:i + 1024], self.centroids) for i in range(0, max(len(vectors), 1), 1024)]
+        return np.concatenate([np.argmin(p, axis=1)[:, None] if count == 1
+                               else np.argsort(p, axis=1, kind="stable")[:, :count] for p in parts])
 
 
 def fit_index(ids: np.ndarray, sample: np.ndarray, lists: int, k: int, recall: float,
@@ -62,13 +66,13 @@ def fit_index(ids: np.ndarray, sample: np.ndarray, lists: int, k: int, recall: f
     """K-means centroids, and as many probes as find the share ``recall`` of sample neighbours."""
     random = np.random.default_rng(seed)
     centroids = sample[random.choice(len(sample), min(lists, len(sample)), replace=False)]
+    rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
     for _ in range(8):
-        nearest = np.argmin(_squared(sample, centroids), axis=1)
+        nearest = Index(ids, sample, centroids, rotation, 1).lists(sample, 1)[:, 0]
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         counts = np.bincount(nearest, minlength=len(centroids))[:, None]
         centroids = np.where(counts > 0, sums / np.maximum(counts, 1), centroids)
-    rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
     index = Index(ids, sample, centroids, rotation, len(centroids))
 
     tested = random.choice(len(sample), min(256, len(sample)), replace=False)
@@ -103,12 +107,14 @@ def scan_list(rotated: np.ndarray, norms: np.ndarray, query: np.ndarray,
 
 
 def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int,
-                       recall: float) -> DataFrame:
+                       recall: float, sample_rows: int) -> DataFrame:
     spark = vectors.sparkSession
     rows = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS) \
-        .select("vec_id", "vector").toArrow()
-    lists = min(int(rows ** 0.5) + 1, SAMPLE_ROWS // 16)
+    # About twice the rows needed pass the filter, so that little is sorted and sent.
+    draw, most = F.xxhash64("vec_id", F.lit(17)), min(2 * sample_rows / max(rows, 1), 1.0)
+    sample = vectors.filter(draw <= int(-2 ** 63 + most * (2 ** 64 - 2048))) \
+        .orderBy(draw, "vec_id").limit(sample_rows).select("vec_id", "vector").toArrow()
+    lists = min(int(rows ** 0.5) + 1, max(sample_rows // ROWS_PER_CENTROID, 1))
     index = share(spark, fit_index(
         sample["vec_id"].to_numpy(), matrix(sample, "vector", dims), lists, k, recall))
 
@@ -145,17 +151,19 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
     probing = queries.select("vec_id", "vector").mapInArrow(
         probe, "vec_id long, vector array<double>, limit double, near array<long>, "
                "scores array<double>, lists array<int>")
-    # One row for each list (at most SAMPLE_ROWS / 16): large ones are split into parts.
-    parts = materialise(listed.groupBy("list").agg(
-        (F.floor(F.count("*") / BLOCK_ROWS) + 1).cast("int").alias("parts")), "nearest-lists")
-    batches = queries.count() // QUERY_ROWS + 1
-    left = listed.join(F.broadcast(parts), "list") \
+    # One row for each list that queries look into (at most a quarter of the sample's rows):
+    # large lists are split into parts, and copied once for every QUERY_ROWS of their queries.
+    asked = probing.select("vec_id", "vector", "limit", F.explode("lists").alias("list"))
+    sizes = materialise(
+        listed.groupBy("list").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).cast("int").alias("parts"))
+        .join(asked.groupBy("list").agg((F.floor(F.count("*") / QUERY_ROWS) + 1).cast("int").alias("batches")),
+              "list"), "nearest-lists")
+    left = listed.join(F.broadcast(sizes), "list") \
         .withColumn("part", block_of("vec_id", F.col("parts"))) \
-        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    right = probing.select("vec_id", "vector", "limit", F.explode("lists").alias("list")) \
-        .join(F.broadcast(parts.withColumnRenamed("parts", "count")), "list") \
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("count") - 1))) \
-        .withColumn("batch", block_of("vec_id", batches))
+        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
+    right = asked.join(F.broadcast(sizes.toDF("list", "n_parts", "n_batches")), "list") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))) \
+        .withColumn("batch", block_of("vec_id", F.col("n_batches")))
 
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -164,13 +172,13 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
             rotation = shared_value(index).rotation
             rotated = np.ascontiguousarray((values @ rotation).T)
             norms = np.sqrt(np.square(values).sum(axis=1))
-            asked = matrix(queries, "vector", dims)
-            turned = asked @ rotation
+            wanted = matrix(queries, "vector", dims)
+            turned = wanted @ rotation
             for i, (query_id, limit) in enumerate(zip(queries["vec_id"].to_numpy(),
                                                       queries["limit"].to_numpy())):
                 kept = scan_list(rotated, norms, turned[i], limit)
                 kept = kept[ids[kept] != query_id]
-                scores = distances(values[kept], asked[i])
+                scores = distances(values[kept], wanted[i])
                 best = top_positions(scores, ids[kept], k)
                 found["query_id"].append(np.full(len(best), query_id))
                 found["vec_id"].append(ids[kept][best])
@@ -185,23 +193,24 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
     sampled = probing.select(F.col("vec_id").alias("query_id"),
                              F.explode(F.arrays_zip("near", "scores")).alias("hit")) \
         .select("query_id", F.col("hit.near").alias("vec_id"), F.col("hit.scores").alias("score"))
-    return found.union(sampled)
+    return found.withColumn("fills", F.lit(False)).union(sampled.withColumn("fills", F.lit(True)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
-                       recall: float = 0.97) -> DataFrame:
+                       recall: float = 0.97, sample_rows: int | None = None) -> DataFrame:
     """Each query's ``k`` nearest rows found: query_id, rank, vec_id, score (Euclidean distance).
 
     Both inputs have ``vec_id``, ``vector`` (doubles) and its length ``dims``.
     Each length has an index of its own. A row is no candidate of a query with
     its own id. Ties go to the smaller id; rows that repeat an id count once,
     by the nearest. A query gets ``k`` rows, or all candidates if there are
-    fewer. ``recall`` is the share of neighbours aimed at.
+    fewer: where the lists looked into hold too few, rows of the sample fill up.
+    ``recall`` is the share of neighbours aimed at. Empty tables give no rows.
     """
     queries = one_per_id(queries)
     lengths = [row.dims for row in queries.select("dims").distinct().collect()]
     found = [_search_one_length(vectors.filter(F.col("dims") == n),
-                                queries.filter(F.col("dims") == n), n, k, recall)
+                                queries.filter(F.col("dims") == n), n, k, recall, sample_rows or SAMPLE_ROWS)
              for n in sorted(lengths)]
     if not found:
         return vectors.sparkSession.createDataFrame(
@@ -209,5 +218,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return best_per_query(every.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")),
-                          k, nearest_first=True)
+    order = Window.partitionBy("query_id").orderBy("fills", "score", "vec_id")
+    chosen = every.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"), F.min("fills").alias("fills")) \
+        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
+    return best_per_query(chosen, k, nearest_first=True)
