@@ -26,6 +26,8 @@ from reelrank.llm.tiles import best_per_query, block_of, matrix, one_per_id, top
 from reelrank.sources.tables import materialise
 
 SAMPLE_ROWS = 16_384
+# A smaller table is sampled in this part, so that its answers too come from the lists.
+SAMPLED_PART, LEAST_SAMPLE = 8, 256
 # Sampled rows that a centroid needs; with the sample, they bound the number of lists.
 ROWS_PER_CENTROID = 4
 BLOCK_ROWS = 16_384
@@ -110,6 +112,7 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
                        recall: float, sample_rows: int) -> DataFrame:
     spark = vectors.sparkSession
     rows = vectors.count()
+    sample_rows = min(sample_rows, max(rows // SAMPLED_PART, LEAST_SAMPLE))
     # About twice the rows needed pass the filter, so that little is sorted and sent.
     draw, most = F.xxhash64("vec_id", F.lit(17)), min(2 * sample_rows / max(rows, 1), 1.0)
     sample = vectors.filter(draw <= int(-2 ** 63 + most * (2 ** 64 - 2048))) \
@@ -197,7 +200,7 @@ def _search_one_length(vectors: DataFrame, queries: DataFrame, dims: int, k: int
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
-                       recall: float = 0.97, sample_rows: int | None = None) -> DataFrame:
+                       recall: float = 0.985, sample_rows: int | None = None) -> DataFrame:
     """Each query's ``k`` nearest rows found: query_id, rank, vec_id, score (Euclidean distance).
 
     Both inputs have ``vec_id``, ``vector`` (doubles) and its length ``dims``.
