@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from reelrank.llm.tiles import best_per_query, block_of, matrix, one_per_id, top_positions
 
 SHARD_ROWS = 16_384
-QUERY_ROWS = 4_096
+# Numbers in the query vectors that meet a shard together (32 MB of them).
+QUERY_VALUES = 2 ** 22
 
 
 class Shard:
@@ -84,12 +85,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     Both inputs have ``vec_id``, an integer array ``vector`` and its length
     ``dims``. A row is no candidate of a query with its own id or of another
     length. Ties go to the smaller id. Rows that repeat an id are ranked each;
-    of queries that do, one is used. A query without candidates has no rows.
+    of queries that do, one is used. A query without candidates has no rows, and
+    empty tables give none.
     """
     queries = one_per_id(queries)
     shards = vectors.count() // SHARD_ROWS + 1
-    groups = queries.count() // QUERY_ROWS + 1
-    # Every shard meets every group of queries once.
+    groups = (queries.agg(F.sum("dims")).first()[0] or 0) // QUERY_VALUES + 1
+    # Every shard meets every group of queries once, so vectors are copied once for each group.
     left = vectors.withColumn("shard", block_of("vec_id", shards)) \
         .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     right = queries.withColumn("batch", block_of("vec_id", groups)) \
