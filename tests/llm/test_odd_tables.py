@@ -21,7 +21,8 @@ INSULTS = ["blockhead", "nitwit", "dunce"]
 
 def rows_of(texts):
     """Documents with further columns named like those that operators add."""
-    return [(i, t, None if i % 7 == 3 else f"s{i % 2}", "en", None if t is None else len(t), f"t{i}", f"p{i}", f"c{i}", f"i{i}")
+    return [(i, t, None if i % 7 == 3 else f"s{i % 2}", "en", None if t is None else len(t),
+             f"t{i}", f"p{i}", f"c{i}", f"i{i}")
             for i, t in enumerate(texts)]
 
 
