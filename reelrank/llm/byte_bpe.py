@@ -54,6 +54,25 @@ def newer_letters() -> str:
     return "[" + SIGN + "".join(newer) + "]"
 
 
+def any_of(letters: str) -> re.Pattern:
+    """A pattern that finds one of the characters at the speed of plain scanning.
+
+    ``re`` looks characters below U+10000 up in a table, but compares others with
+    one listed character after the other. Here neighbours are joined to ranges, and
+    those from U+10000 on are only tried on characters from there on.
+    """
+    runs: list[list[int]] = []
+    for code in sorted(set(map(ord, letters))):
+        if runs and code == runs[-1][1] + 1 and code != 0x10000:
+            runs[-1][1] = code
+        else:
+            runs.append([code, code])
+    low, high = ("".join(rf"\U{first:08x}-\U{last:08x}" for first, last in runs if (first > 0xFFFF) == beyond)
+                 for beyond in (False, True))
+    return re.compile("|".join(filter(None, [
+        low and f"[{low}]", high and rf"(?=[\U00010000-\U0010ffff])[{high}]"])))
+
+
 class BytePairCodec:
     """Encoder and decoder of one vocabulary. All 256 single bytes must be tokens."""
 
@@ -170,7 +189,7 @@ class BytePairCodec:
     def encode(self, text: str) -> bytes:
         """A text's ids, packed as little-endian unsigned 32-bit integers."""
         if self.splitter is None:
-            self.splitter, self.signs = regex.compile(self.pattern), re.compile(self.newer)
+            self.splitter, self.signs = regex.compile(self.pattern), any_of(self.newer[1:-1])
         if not self.signs.search(text):
             pieces = self.splitter.findall(text)
         else:

@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -144,6 +145,13 @@ def test_letters_of_every_unicode_version_split_as_in_tiktoken():
         assert np.frombuffer(codec.encode(text), "<u4").tolist() == known.encode_ordinary(text)
 
 
+def test_long_texts_encode_in_little_time():
+    codec = byte_bpe.BytePairCodec(byte_bpe.read_ranks(rank_file()))
+    start = time.process_time()
+    assert len(codec.encode("plain words é 漢 " * 50_000)) > 1_000_000
+    assert time.process_time() - start < 5
+
+
 def test_the_index_finds_neighbours_beyond_its_sample(spark):
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(40, 24))
