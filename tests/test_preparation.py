@@ -4,6 +4,7 @@ import pytest
 
 from reelrank.operators import prepare, reports
 from reelrank.plans import preparation as jobs
+from reelrank.sources.tables import deal_by
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -55,3 +56,13 @@ def test_random_split_is_disjoint_and_complete(spark, odd_dir):
     split = prepare.split_ratings(prepared, method="random")
     assert split.count() == prepared.count()
     assert split.where("is_train IS NULL").count() == 0
+
+
+def test_pairs_are_dealt_to_more_tasks_as_rows_grow(spark):
+    pairs = spark.range(1000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id")
+    few, many = (deal_by(pairs, ["user_id", "movie_id"], 1000, rows_per_task=n) for n in (1000, 10))
+    assert few is pairs
+    assert many.rdd.getNumPartitions() == 100
+    plan = many.distinct()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert many.distinct().count() == pairs.distinct().count()
