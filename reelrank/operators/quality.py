@@ -96,10 +96,20 @@ def bucket_of(buckets: int):
     return F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
 
 
+def deal_to_buckets(df: DataFrame, files: int) -> DataFrame:
+    """Deal rows to tasks by ``bucket`` and by ``file``, a new column that splits each bucket by user."""
+    return df.withColumn("file", F.pmod(F.xxhash64("user_id", F.lit(files)), F.lit(files))) \
+        .repartition("bucket", "file")
+
+
 def write_buckets(df: DataFrame, path: str, buckets: int, files: int, dynamic: bool = False) -> None:
     """Write rows partitioned by bucket count and bucket, ``files`` tasks (and files) per bucket."""
-    part = F.pmod(F.xxhash64("user_id", F.lit(files)), F.lit(files))
-    writer = df.withColumn("buckets", F.lit(buckets)).repartition("bucket", part) \
+    write_dealt(deal_to_buckets(df, files), path, buckets, dynamic)
+
+
+def write_dealt(df: DataFrame, path: str, buckets: int, dynamic: bool = False) -> None:
+    """Write rows that ``deal_to_buckets`` has dealt, partitioned by bucket count and bucket."""
+    writer = df.drop("file").withColumn("buckets", F.lit(buckets)) \
         .write.mode("overwrite").partitionBy("buckets", "bucket")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -11,26 +11,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import quality
-from reelrank.operators.timeline import carry_forward
-from reelrank.sources.tables import materialise, path_exists
+from reelrank.sources.tables import path_exists
 
 PAIR = ["user_id", "movie_id"]
 
 
-def rating_periods(rows: DataFrame) -> DataFrame:
+def rating_periods(rows: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """The longest periods in which each user's rating of a movie stays the same.
 
     In force is the row of greatest ``ts``, then ``received_at``, then rating,
-    among those received by then. ``valid_to`` is null for the last period.
+    among those received by then. ``valid_to`` is null for the last period. Rows
+    that are already dealt to tasks by columns that follow from user and movie
+    need no further shuffle; those columns stay.
     """
-    landed = quality.mergeable(rows).groupBy(*PAIR, "received_at").agg(F.max(quality.order_key()).alias("own"))
-    known = carry_forward(landed.withColumn("before", F.col("own")), PAIR, "received_at", {"before": F.max},
-                          inclusive=False)
+    keys = [*dealt_by, *PAIR]
+    landed = quality.mergeable(rows).where(F.col("user_id").isNotNull()) \
+        .groupBy(*keys, "received_at").agg(F.max(quality.order_key()).alias("own"))
+    following = Window.partitionBy(*keys).orderBy("received_at")
+    known = landed.withColumn("before", F.max("own").over(following.rowsBetween(Window.unboundedPreceding, -1)))
     now, before = F.greatest("own", "before"), F.col("before")
     changed = before.isNull() | (now["ts"] != before["ts"]) | ~now["rating"].eqNullSafe(before["rating"])
-    following = Window.partitionBy(*PAIR).orderBy("received_at")
     return known.where(changed).select(
-        *PAIR, now["rating"].alias("rating"), now["ts"].alias("ts"), F.col("received_at").alias("valid_from"),
+        *keys, now["rating"].alias("rating"), now["ts"].alias("ts"), F.col("received_at").alias("valid_from"),
         F.lead("received_at").over(following).alias("valid_to"))
 
 
@@ -52,7 +54,9 @@ def merge_history(spark: SparkSession, table_path: str, batch: DataFrame, bucket
             return existing
         rows = existing.where(F.col("bucket").isin(touched)).select(
             *PAIR, "rating", "ts", F.col("valid_from").alias("received_at")).unionByName(rows)
-    periods = materialise(rating_periods(rows).withColumn("bucket", quality.bucket_of(buckets)), "rating-periods")
-    files = quality.files_per_bucket(periods.count(), buckets)
-    quality.write_buckets(periods, table_path, buckets, files, dynamic=exists)
+    # Rows that the merged history has at most; a stored table is counted by its file footers.
+    most = batch.count() + (existing.count() if exists else 0)
+    files = quality.files_per_bucket(most, buckets)
+    dealt = quality.deal_to_buckets(rows.withColumn("bucket", quality.bucket_of(buckets)), files)
+    quality.write_dealt(rating_periods(dealt, ("bucket", "file")), table_path, buckets, dynamic=exists)
     return spark.read.parquet(table_path)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import audience, timeline, validity
+from reelrank.operators import audience, quality, timeline, validity
 from reelrank.plans import discovery, history
 from reelrank.session import store_folder
 from reelrank.sources.tables import RATINGS_SCHEMA, TableStore, load
@@ -114,3 +114,9 @@ def test_bursts_of_a_run_that_spans_batches():
 def test_links_of_requests_and_ratings_match_sql(spark, odd_dir):
     links = followups.follow_requests(load(spark, odd_dir, "requests"), load(spark, odd_dir, "ratings"), watched=False)
     assert_same(links, duck(odd_dir), followups.REQUEST_FOLLOWUPS_SQL)
+
+
+def test_history_of_dealt_rows_needs_no_further_shuffle(spark):
+    rows = ratings_of(spark, [(1, 5, 4.0, 1000), (1, 5, 2.0, 2799)]).withColumn("bucket", quality.bucket_of(2))
+    periods = validity.rating_periods(quality.deal_to_buckets(rows, 4), ("bucket", "file"))
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
