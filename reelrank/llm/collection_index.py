@@ -101,7 +101,9 @@ def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     data = b"".join(strings)
     _, symbols = np.unique(np.ndarray((len(data) - SYMBOL + 1,), "<u8", data, strides=(1,)),
                            return_inverse=True)
-    symbols = (symbols + 1).astype(np.uint16 if len(data) < 2 ** 16 else np.uint32)
+    symbols += 1
+    # Few enough different symbols fit 16 bits, which numpy sorts several times faster.
+    symbols = symbols.astype(np.uint16 if symbols.max() < 2 ** 16 else np.uint32)
 
     # Each string ends at its last byte, the one before it, and so on.
     ends = (np.cumsum(sizes)[:, None] - np.arange(SYMBOL)).ravel()

@@ -25,8 +25,9 @@ from reelrank.sources.tables import materialise
 
 LENGTH = 200
 ANCHOR = 24
-# Text handled at a time; stretches are cut there, which changes no result.
-CHUNK_BYTES = 4_000_000
+# Text handled at a time; stretches are cut there, which changes no result. The numbers
+# computed for each byte take some 100 times as much memory, and small ones stay in the cache.
+CHUNK_BYTES = 500_000
 # Strings that one suffix order is built from, unless one anchor has more.
 STRINGS_AT_A_TIME = 120
 # Different stretches around one anchor from which on their strings are counted one by one.
@@ -206,7 +207,9 @@ def mark_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     """
     row = F.xxhash64(f"`{id_column}`", F.xxhash64(f"`{text}`")).alias("row")
     texts = docs.select(row, F.col(f"`{text}`").alias("text"))
-    stretches = texts.filter(F.octet_length("text") >= LENGTH).mapInArrow(_stretches, STRETCHES)
+    # Written once: they are counted by anchor, and then joined with the anchors that repeat.
+    stretches = materialise(texts.filter(F.octet_length("text") >= LENGTH)
+                            .mapInArrow(_stretches, STRETCHES), "repeats-all")
 
     repeated = materialise(
         stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),

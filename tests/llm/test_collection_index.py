@@ -1,9 +1,14 @@
 """The column-wise suffix order against a comparison of all suffixes."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.llm import repeats
 from reelrank.llm.collection_index import common_prefixes, repeated_starts
 
 
@@ -34,3 +39,15 @@ def test_repeated_starts(texts):
     for s, found in zip(strings, repeated_starts(strings, 16)):
         assert found.tolist() == [len(s) - i >= 16 and windows.count(s[i:i + 16]) > 1
                                   for i in range(len(s))]
+
+
+def test_long_texts_are_handled_in_little_memory():
+    rng = np.random.default_rng(2)
+    texts = ["".join(map(chr, rng.integers(97, 123, 1_000_000))) for _ in range(5)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts)], names=["row", "text"])
+    tracemalloc.start()
+    strings = sum(pc.sum(found["strings"]).as_py() for found in repeats._stretches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert strings == 5 * (1_000_000 - repeats.LENGTH + 1)
+    assert peak < 150_000_000
