@@ -24,6 +24,7 @@ LATENESS = "1 hour"
 FOLLOWED_FOR = "168 hours"
 BURST_ROWS = 5
 BURST_PAUSE_SECONDS = 3600
+USER_GROUPS = 512
 
 
 def asked_users(requests: DataFrame) -> DataFrame:
@@ -61,27 +62,51 @@ def request_followups(spark: SparkSession, requests: str, ratings: str, table: s
                   table, checkpoint)
 
 
-def bursts_in(times: np.ndarray, began: int, last: int, n: int, pause: int,
-              size: int) -> tuple[np.ndarray, np.ndarray, tuple[int, int, int]]:
-    """Runs of arrival times that reach ``size`` rows: their first and their ``size``-th time.
+def bursts_by_user(users: np.ndarray, times: np.ndarray, runs: np.ndarray, pause: int,
+              size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of arrival times that reach ``size`` rows: user, first and ``size``-th time of each.
 
-    ``times`` are sorted; ``began``, ``last`` and ``n`` describe the run that was
-    open before them (``n`` 0: none), and the last item returned the one open after.
+    Rows come in any order. ``runs`` has a column for each user whose last run was
+    open before them (user, its first and last time, its rows), sorted by user; the
+    last item returned is the same after them.
     """
-    starts = np.flatnonzero(np.diff(times, prepend=times[0] - pause) >= pause)
-    first, rows = times[starts], np.diff(starts, append=len(times))
+    order = np.lexsort((times, users))
+    users, times = users[order], times[order]
+    new_user = np.diff(users, prepend=users[0] - 1) != 0
+    starts = np.flatnonzero(new_user | (np.diff(times, prepend=times[0]) >= pause))
+    user, first, rows = users[starts], times[starts], np.diff(starts, append=len(times))
     known = np.zeros(len(starts), np.int64)
-    if n and times[0] - last < pause:
-        first[0], known[0] = began, n
+    if runs.shape[1]:
+        # The first run of a user may go on with the open one.
+        at = np.minimum(np.searchsorted(runs[0], user), runs.shape[1] - 1)
+        goes_on = new_user[starts] & (runs[0][at] == user) & (first - runs[2][at] < pause)
+        known[goes_on], first[goes_on] = runs[3][at[goes_on]], runs[1][at[goes_on]]
     burst = (known < size) & (known + rows >= size)
-    return first[burst], times[(starts + size - known - 1)[burst]], \
-        (int(first[-1]), int(times[-1]), int(known[-1] + rows[-1]))
+    last = np.append(starts[1:], len(times)) - 1
+    latest = np.append(new_user[starts[1:]], True)
+    now = np.stack([user, first, times[last], known + rows])[:, latest]
+    kept = np.concatenate([runs[:, ~np.isin(runs[0], user)], now], axis=1)
+    return user[burst], first[burst], times[(starts + size - known - 1)[burst]], \
+        kept[:, np.argsort(kept[0])]
+
+
+def bursts_in(times: np.ndarray, began: int, last: int, n: int, pause: int,
+              size: int) -> tuple[np.ndarray, np.ndarray, tuple[int, int, int]]:
+    """As ``bursts_by_user``, for one user: first and ``size``-th time of each burst, and the open run.
+
+    ``began``, ``last`` and ``n`` describe the run that was open before (``n`` 0: none).
+    """
+    runs = np.array([[0], [began], [last], [n]])[:, :min(n, 1)]
+    _, first, reached, runs = bursts_by_user(np.zeros(len(times), np.int64), times, runs, pause, size)
+    return first, reached, tuple(runs[1:, 0].tolist())
 
 
 def burst_alerts(ratings: DataFrame, size: int = BURST_ROWS, pause: int = BURST_PAUSE_SECONDS) -> DataFrame:
     """An alert as soon as a user's ratings, each within ``pause`` seconds of the last, number ``size``.
 
-    One alert per run of ratings. A user is forgotten after a pause.
+    One alert per run of ratings. A user is forgotten after a pause. Users are
+    watched in ``USER_GROUPS`` groups, each with one state, as a call for every
+    user would take far longer than the work in it.
     """
     micros = pause * 1_000_000
 
@@ -89,15 +114,25 @@ def burst_alerts(ratings: DataFrame, size: int = BURST_ROWS, pause: int = BURST_
         if state.hasTimedOut:
             state.remove()
             return
-        times = np.sort(np.concatenate([frame["at"].to_numpy() for frame in frames]))
-        began, alerted, run = bursts_in(times, *(state.get if state.exists else (0, 0, 0)), micros, size)
-        state.update(run)
-        state.setTimeoutTimestamp(max((run[1] + micros) // 1000, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame({"user_id": np.full(len(began), key[0]), "began": began, "alerted": alerted})
-
-    rows = ratings.select("user_id", "received_at", F.unix_micros("received_at").alias("at"))
-    return rows.withWatermark("received_at", LATENESS).groupBy("user_id").applyInPandasWithState(
-        watch, "user_id bigint, began bigint, alerted bigint", "began bigint, last bigint, n bigint", "append",
+        rows = pd.concat(list(frames))
+        runs = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(4, -1)
+        user, began, alerted, runs = bursts_by_user(
+            rows["user"].to_numpy(), rows["at"].to_numpy(), runs, micros, size)
+        # Rows that could still go on with these runs would come too late.
+        watermark = state.getCurrentWatermarkMs()
+        runs = runs[:, runs[2] + micros > watermark * 1000]
+        state.update((runs.tobytes(),))
+        last = int(runs[2].max(initial=0))
+        state.setTimeoutTimestamp(max((last + micros) // 1000, watermark) + 1)
+        yield pd.DataFrame({"user_id": pd.array(user, "Int64") if key[1] else pd.array([None] * len(user), "Int64"),
+                            "began": began, "alerted": alerted})
+
+    # Users without an id are one user, in a group of its own.
+    rows = ratings.select(F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("part"),
+                          F.col("user_id").isNotNull().alias("known"), "received_at",
+                          F.coalesce("user_id", F.lit(0)).alias("user"), F.unix_micros("received_at").alias("at"))
+    return rows.withWatermark("received_at", LATENESS).groupBy("part", "known").applyInPandasWithState(
+        watch, "user_id bigint, began bigint, alerted bigint", "runs binary", "append",
         GroupStateTimeout.EventTimeTimeout).select(
         "user_id", F.timestamp_micros("began").alias("started_at"),
         F.timestamp_micros("alerted").alias("alerted_at"))

@@ -111,6 +111,20 @@ def test_bursts_of_a_run_that_spans_batches():
     assert run == (20000, 20000, 1)
 
 
+def test_bursts_of_many_users_are_found_together():
+    rng = np.random.default_rng(1)
+    users, times = rng.integers(-3, 30, 900), np.sort(rng.integers(0, 400_000, 900))
+    runs, found, one_by_one = np.zeros((4, 0), np.int64), [], []
+    for part in np.array_split(np.arange(900), 4):
+        user, began, reached, runs = followups.bursts_by_user(users[part], times[part], runs, 3600, 3)
+        found += list(zip(user.tolist(), began.tolist(), reached.tolist()))
+    for user in np.unique(users):
+        began, reached, run = followups.bursts_in(times[users == user], 0, 0, 0, 3600, 3)
+        one_by_one += [(user, *burst) for burst in zip(began.tolist(), reached.tolist())]
+        assert runs[1:, runs[0] == user].ravel().tolist() == list(run)
+    assert found and sorted(found) == sorted(one_by_one)
+
+
 def test_links_of_requests_and_ratings_match_sql(spark, odd_dir):
     links = followups.follow_requests(load(spark, odd_dir, "requests"), load(spark, odd_dir, "ratings"), watched=False)
     assert_same(links, duck(odd_dir), followups.REQUEST_FOLLOWUPS_SQL)
