@@ -1,7 +1,10 @@
 """Scoring and recommendation jobs against their expected-result SQL."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelrank.operators import recommend
 from reelrank.plans import serving as jobs
 from tests.oracle import assert_same, duck
 
@@ -25,3 +28,20 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_tile_gives_each_user_only_the_candidates_it_needs():
+    rng = np.random.default_rng(3)
+    U, V = rng.random((7, 4)), rng.random((900, 4))
+    V[500:600] = V[:100]  # ties
+    tile = pa.RecordBatch.from_pylist([{
+        "user_ids": list(range(7)), "user_feats": U.tolist(), "user_limits": [], "item_ids": list(range(900)),
+        "item_feats": V.tolist(), "item_ranks": [], "seen_users": [2], "seen_counts": [3]}])
+    scores = U @ V.T
+    for precision, scored in (("float64", scores.astype(np.float32)), ("double", np.round(scores, 12)),
+                              ("float32", scores.astype(np.float32))):
+        rows, = recommend._tile_top_n(5, precision, margin=5 if precision == "float32" else 0)(iter([tile]))
+        found = sorted(zip(rows["user_id"].to_pylist(), rows["movie_id"].to_pylist()))
+        want = [(u, int(i)) for u in range(7)
+                for i in np.lexsort((np.arange(900), -scored[u]))[:8 if u == 2 else 5]]
+        assert found == sorted(want)
