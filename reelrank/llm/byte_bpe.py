@@ -31,8 +31,10 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # A private character: neither a letter nor a digit nor white space.
 SIGN = "\ue000"
 
-# Pieces whose ids a worker remembers (about 60 MB); further ones are encoded each time.
-REMEMBERED_PIECES = 300_000
+# Pieces whose ids a worker remembers (about 30 MB); further ones are encoded each time.
+REMEMBERED_PIECES = 150_000
+# Texts whose ids or bytes a worker holds before it hands them on.
+TEXTS_AT_A_TIME = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -73,6 +75,11 @@ def any_of(letters: str) -> re.Pattern:
         low and f"[{low}]", high and rf"(?=[\U00010000-\U0010ffff])[{high}]"])))
 
 
+def unpack(ids: bytes, token_bytes: dict[int, bytes]) -> bytes:
+    """The bytes that a text's packed ids stand for."""
+    return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairCodec:
     """Encoder and decoder of one vocabulary. All 256 single bytes must be tokens."""
 
@@ -148,7 +155,7 @@ class BytePairCodec:
     def _fits(self, left: int, right: int) -> bool:
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) >= 4 * REMEMBERED_PIECES:
+            if len(self.compatible) >= REMEMBERED_PIECES:
                 self.compatible.clear()
             known = self.compatible[left, right] = self._boundary_holds(left, right)
         return known
@@ -197,7 +204,7 @@ class BytePairCodec:
         return b"".join(map(self._packed_piece, pieces))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return unpack(ids, self.token_bytes)
 
 
 def share_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
@@ -221,14 +228,19 @@ def encode(docs: DataFrame, codec, text: str = "text") -> DataFrame:
         for batch in batches:
             yield [pa.array([shared_value(codec).encode(t.as_py() or "") for t in batch], pa.binary())]
 
-    return append_columns(docs, text, [T.StructField("ids", T.BinaryType())], compute)
+    return append_columns(docs, text, [T.StructField("ids", T.BinaryType())], compute, TEXTS_AT_A_TIME)
 
 
 def decode(tokens: DataFrame, codec, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``: the bytes that packed ids stand for (null and empty ids: no bytes)."""
+    """Add ``decoded``: the bytes that packed ids stand for (null and empty ids: no bytes).
+
+    Workers that decode get the tokens' bytes alone, not the tables for encoding.
+    """
+    token_bytes = share(tokens.sparkSession, shared_value(codec).token_bytes)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array([shared_value(codec).decode(i.as_py() or b"") for i in batch], pa.binary())]
+            known = shared_value(token_bytes)
+            yield [pa.array([unpack(i.as_py() or b"", known) for i in batch], pa.binary())]
 
-    return append_columns(tokens, ids, [T.StructField("decoded", T.BinaryType())], compute)
+    return append_columns(tokens, ids, [T.StructField("decoded", T.BinaryType())], compute, TEXTS_AT_A_TIME)

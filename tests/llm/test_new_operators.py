@@ -152,6 +152,15 @@ def test_long_texts_encode_in_little_time():
     assert time.process_time() - start < 5
 
 
+def test_an_encoder_remembers_a_bounded_number_of_pairs(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 50)
+    codec = byte_bpe.BytePairCodec(byte_bpe.read_ranks(rank_file()))
+    for number in range(300):
+        text = f"{number:x}xq{number * 7919:x}zk{number}"
+        assert codec.decode(codec.encode(text)).decode() == text
+        assert len(codec.compatible) <= 50 and len(codec.pieces) <= 50
+
+
 def test_the_index_finds_neighbours_beyond_its_sample(spark):
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(40, 24))
