@@ -66,3 +66,10 @@ def test_pairs_are_dealt_to_more_tasks_as_rows_grow(spark):
     plan = many.distinct()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert many.distinct().count() == pairs.distinct().count()
+
+
+def test_users_of_a_hot_movie_are_dealt_over_all_tasks(spark):
+    ratings = spark.range(1000).selectExpr("id AS user_id", "4242L AS movie_id", "4.0D AS rating")
+    by_movie = ratings.repartition(8, "movie_id")
+    dealt = deal_by(by_movie, ["user_id", "movie_id"], 1000, rows_per_task=500)
+    assert max(len(part) for part in dealt.rdd.glom().collect()) < 300
