@@ -73,3 +73,10 @@ def test_users_of_a_hot_movie_are_dealt_over_all_tasks(spark):
     by_movie = ratings.repartition(8, "movie_id")
     dealt = deal_by(by_movie, ["user_id", "movie_id"], 1000, rows_per_task=500)
     assert max(len(part) for part in dealt.rdd.glom().collect()) < 300
+
+
+def test_seen_items_of_dealt_ratings_need_no_further_shuffle(spark):
+    by_movie = spark.range(1000).selectExpr("id % 500 AS user_id", "id - id + 4242 AS movie_id").repartition(8, "movie_id")
+    seen = prepare.seen_items(deal_by(by_movie, ["user_id", "movie_id"], 1000, rows_per_task=500))
+    assert seen.count() == 500
+    assert max(len(part) for part in seen.rdd.glom().collect()) < 150
