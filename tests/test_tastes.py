@@ -106,3 +106,13 @@ def test_the_latest_rating_table_grows_out_of_its_files(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert files[1] > files[0]
     assert merged.count() == rows.select("user_id", "movie_id").distinct().count()
+
+
+def test_similar_titles_are_paired_once_without_remembering_pairs(spark):
+    movies = spark.range(40).selectExpr("id AS movie_id",
+                                        "concat('The Long Road to the Northern Harbour ', id) AS title")
+    found = titles.near_duplicate_titles(movies)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "similar_movie_id" in line]
+    pairs = [(r.movie_id, r.similar_movie_id) for r in found.collect()]
+    assert len(pairs) == len(set(pairs)) > 100
