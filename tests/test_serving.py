@@ -45,3 +45,16 @@ def test_tile_gives_each_user_only_the_candidates_it_needs():
         want = [(u, int(i)) for u in range(7)
                 for i in np.lexsort((np.arange(900), -scored[u]))[:8 if u == 2 else 5]]
         assert found == sorted(want)
+
+
+def test_candidates_of_a_user_do_not_grow_with_the_item_blocks():
+    rng = np.random.default_rng(5)
+    U, V = rng.random((6, 4)), rng.random((300, 4))
+    tiles = pa.RecordBatch.from_pylist([{
+        "user_ids": list(range(6)), "user_feats": U.tolist(), "user_limits": [], "item_ids": list(range(at, at + 30)),
+        "item_feats": V[at:at + 30].tolist(), "item_ranks": [], "seen_users": [2], "seen_counts": [3]}
+        for at in range(0, 300, 30)])
+    rows, = recommend._tile_top_n(5)(iter([tiles.slice(0, 4), tiles.slice(4)]))
+    scores = (U @ V.T).astype(np.float32)
+    want = [(u, int(i)) for u in range(6) for i in np.argsort(-scores[u], kind="stable")[:8 if u == 2 else 5]]
+    assert sorted(zip(rows["user_id"].to_pylist(), rows["movie_id"].to_pylist())) == sorted(want)
