@@ -58,22 +58,24 @@ def dedupe(ratings: DataFrame) -> DataFrame:
     return ratings.distinct()
 
 
-def order_key():
+def order_key(prefix: str = ""):
     """Struct ordering rows of one pair: ts, then received_at, then rating (NaN high, null low)."""
-    r = F.col("rating")
+    r = F.col(f"{prefix}rating")
     rating_rank = F.when(r.isNull(), F.lit(0)).when(F.isnan(r), F.lit(2)).otherwise(F.lit(1))
-    return F.struct(F.col("ts"), F.col("received_at"), rating_rank.alias("rr"),
+    return F.struct(F.col(f"{prefix}ts").alias("ts"), F.col(f"{prefix}received_at").alias("received_at"),
+                    rating_rank.alias("rr"),
                     F.coalesce(F.when(~F.isnan(r), r), F.lit(0.0)).alias("rv"), r.alias("rating"))
 
 
-def current_per_pair(rows: DataFrame) -> DataFrame:
+def current_per_pair(rows: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (user_id, movie_id): greatest ts, then received_at, then rating.
 
     For ratings, NaN ranks above every number and null below; a struct max
-    aggregates partially, so a hot pair never gathers in one task.
+    aggregates partially, so a hot pair never gathers in one task. Rows that are
+    already dealt to tasks by columns that follow from the pair, ``dealt_by``, stay there.
     """
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(order_key()).alias("m"))
-    return best.select("user_id", "movie_id", "m.rating", "m.ts", "m.received_at")
+    best = rows.groupBy(*dealt_by, "user_id", "movie_id").agg(F.max(order_key()).alias("m"))
+    return best.select(*dealt_by, "user_id", "movie_id", "m.rating", "m.ts", "m.received_at")
 
 
 def mergeable(rows: DataFrame) -> DataFrame:
@@ -102,9 +104,9 @@ def deal_to_buckets(df: DataFrame, files: int) -> DataFrame:
         .repartition("bucket", "file")
 
 
-def write_buckets(df: DataFrame, path: str, buckets: int, files: int, dynamic: bool = False) -> None:
+def write_buckets(df: DataFrame, path: str, buckets: int, files: int) -> None:
     """Write rows partitioned by bucket count and bucket, ``files`` tasks (and files) per bucket."""
-    write_dealt(deal_to_buckets(df, files), path, buckets, dynamic)
+    write_dealt(deal_to_buckets(df, files), path, buckets)
 
 
 def write_dealt(df: DataFrame, path: str, buckets: int, dynamic: bool = False) -> None:
@@ -152,16 +154,17 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame,
     # on them prunes the stored table at the scan.
     batch_buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     stored = (existing.where(F.col("bucket").isin(batch_buckets))
-              .select("user_id", "movie_id", order_key().alias("old")))
-    changed = (incoming.withColumn("new", order_key())
-               .join(stored, ["user_id", "movie_id"], "left")
-               .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+              .select("user_id", "movie_id", *[F.col(c).alias(f"old_{c}") for c in ("rating", "ts", "received_at")]))
+    # A stored row always has a time.
+    changed = (incoming.join(stored, ["user_id", "movie_id"], "left")
+               .where(F.col("old_ts").isNull() | (order_key() > order_key("old_")))
                .select("user_id", "movie_id", "rating", "ts", "received_at", "bucket"))
     changed = materialise(changed, "upsert-changes")
     touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
     if not touched:
         return existing
     old = existing.where(F.col("bucket").isin(touched))
-    merged = current_per_pair(old.drop("buckets", "bucket").unionByName(changed.drop("bucket")))
-    write_buckets(merged.withColumn("bucket", bucket_of(buckets)), table_path, buckets, files, dynamic=True)
+    # Dealt as they are written, and merged there: the table is shuffled once.
+    dealt = deal_to_buckets(old.drop("buckets").unionByName(changed), files)
+    write_dealt(current_per_pair(dealt, ("bucket", "file")), table_path, buckets, dynamic=True)
     return spark.read.parquet(table_path)

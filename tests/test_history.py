@@ -134,3 +134,12 @@ def test_history_of_dealt_rows_needs_no_further_shuffle(spark):
     rows = ratings_of(spark, [(1, 5, 4.0, 1000), (1, 5, 2.0, 2799)]).withColumn("bucket", quality.bucket_of(2))
     periods = validity.rating_periods(quality.deal_to_buckets(rows, 4), ("bucket", "file"))
     assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_current_ratings_of_dealt_rows_need_no_further_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 9 AS user_id", "id % 7 AS movie_id", "4.0D AS rating", "id AS ts",
+                                       "timestamp_seconds(id) AS received_at").withColumn("bucket", quality.bucket_of(3))
+    current = quality.current_per_pair(quality.deal_to_buckets(rows, 4), ("bucket", "file"))
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    want = {(i % 9, i % 7): i for i in range(100)}
+    assert {(r.user_id, r.movie_id): r.ts for r in current.collect()} == want
