@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import types as T
 
+from reelrank.sources import files
 from reelrank.sources.files import read_csv, read_zipped_csv
 from reelrank.sources.tables import read_table, write_table
 
@@ -78,3 +79,12 @@ def test_named_table_is_replaced_not_doubled(spark):
     write_table(rows, name)
     assert sorted(spark.table(name).collect()) == sorted(rows.collect())
     assert read_table(spark, name).count() == 2
+
+
+def test_only_quoted_records_are_parsed_to_be_cut(monkeypatch):
+    parsed = []
+    reader = files.csv.reader
+    monkeypatch.setattr(files.csv, "reader", lambda lines: parsed.append(1) or reader(lines))
+    lines = ['1,2,4.5\r\n', '\n', '3,"a\n', '\n', 'b ""c""",5\n', ',,\n', '4,"x, y"\n', '5,"open']
+    assert list(files._records(lines)) == ['1,2,4.5', '3,"a\n\nb ""c""",5', ',,', '4,"x, y"', '5,"open']
+    assert len(parsed) == 3
